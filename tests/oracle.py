@@ -56,8 +56,9 @@ def assert_same(df, sql: str, data_dir: str) -> int:
     assert list(df.columns) == cols, (df.columns, cols)
     left, right = normalized(got), normalized(expected)
     if left != right:
-        only_spark = [r for r in left if r not in set(right)][:5]
-        only_sql = [r for r in right if r not in set(left)][:5]
+        left_set, right_set = set(left), set(right)
+        only_spark = [r for r in left if r not in right_set][:5]
+        only_sql = [r for r in right if r not in left_set][:5]
         raise AssertionError(
             f"{len(left)} spark rows vs {len(right)} oracle rows;\n spark only: {only_spark}\n oracle only: {only_sql}"
         )

@@ -26,8 +26,12 @@ SPLIT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDa
 LINE_COLUMNS = ["file_path", *SPLIT_COLUMNS, "Date"]
 
 # CSV settings that keep text exactly: quotes doubled inside quoted fields,
-# edge spaces kept, empty text distinct from a missing value.
+# edge spaces kept, and empty text distinct from a missing value, which is
+# written as the marker \N.
+NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
+    "nullValue": NULL_MARKER,
+    "emptyValue": '""',
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -37,7 +41,7 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
 
 
 def with_split_time(lines: DataFrame) -> DataFrame:
