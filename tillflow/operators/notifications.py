@@ -198,3 +198,24 @@ SELECT p.path, n.path IS NOT NULL AS notified, l.path IS NOT NULL AS listed,
 FROM paths p LEFT JOIN notified n ON p.path = n.path LEFT JOIN listed l ON p.path = l.path
 LEFT JOIN line_counts c ON p.path = c.path
 """
+
+
+def notified_lines(notices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Batch form of reading notified files: the lines of every distinct notified CSV path.
+
+    A file notified many times contributes its lines once; lines repeated
+    inside a file stay repeated.  The distinct paths (one row per file) are
+    the small side of a semi join, so the lines are never deduplicated.
+    """
+    paths = csv_notification_paths(notices).select(F.col("path").alias("file_path")).distinct()
+    return lines.join(paths, "file_path", "left_semi")
+
+
+NOTIFIED_PATHS_SQL = NOTICE_PATHS_SQL + """,
+notified AS (SELECT DISTINCT path FROM parsed WHERE path LIKE '%.csv')
+"""
+
+NOTIFIED_LINES_SQL = "WITH " + NOTIFIED_PATHS_SQL + """
+SELECT file_path, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, Date
+FROM invoice_lines WHERE file_path IN (SELECT path FROM notified)
+"""

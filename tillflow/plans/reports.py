@@ -240,3 +240,7 @@ def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         RECONCILE_FROM,
         RECONCILE_UNTIL,
     )
+
+
+def notified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return notifications.notified_lines(tables.file_notices(spark, data_dir), _lines(spark, data_dir))
