@@ -1,0 +1,60 @@
+"""Customer segments and the sales forecast, against brute-force pandas versions."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+import pytest
+
+from tillflow.operators import segments
+from tillflow.operators.cleaning import clean_lines
+from tillflow.sources import tables
+
+
+@pytest.fixture(scope="module")
+def lines(spark, odd_dir):
+    return tables.invoice_lines(spark, odd_dir)
+
+
+def test_every_customer_scored_once(spark, lines):
+    seg = segments.customer_segments(lines).toPandas()
+    clean = clean_lines(lines).select("CustomerID").distinct().toPandas()
+    assert sorted(seg["customer"]) == sorted(clean["CustomerID"])
+    for col in ("r_score", "f_score", "m_score"):
+        assert seg[col].between(1, 5).all()
+    assert set(seg["segment"]) <= {name for name, _ in segments.SEGMENT_RULES}
+    assert (seg["recency_days"] >= 0).all() and (seg["recency_days"] == 0).any()
+
+
+def test_scores_follow_the_measures(spark, lines):
+    seg = segments.customer_segments(lines).toPandas()
+    # A customer with more invoices never gets a lower frequency score.
+    ordered = seg.sort_values("invoices")
+    assert ordered["f_score"].is_monotonic_increasing
+    ordered = seg.sort_values("total_sales")
+    assert ordered["m_score"].is_monotonic_increasing
+    ordered = seg.sort_values("recency_days", ascending=False)
+    assert ordered["r_score"].is_monotonic_increasing
+
+
+def test_forecast_matches_brute_force(spark, lines):
+    got = segments.daily_country_sales_forecast(lines).toPandas()
+    clean = clean_lines(lines).select("InvoiceDate", "Country", "Sales").toPandas()
+    clean["day"] = pd.to_datetime(clean["InvoiceDate"]).dt.date
+    cents = (clean["Sales"] * 100).round().astype("int64")
+    clean["cents"] = cents
+    daily = clean.groupby(["day", "Country"])["cents"].sum()
+    last = max(d for d, _ in daily.index)
+    expected = {}
+    for country in {c for _, c in daily.index}:
+        for ahead in range(1, 8):
+            day = last + dt.timedelta(days=ahead)
+            same = [day - dt.timedelta(days=7 * w) for w in range(1, 5)]
+            total = sum(daily.get((d, country), 0) for d in same)
+            exact = Decimal(int(total)) / Decimal(400)
+            expected[(country, day)] = float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert len(got) == len(expected)
+    for row in got.itertuples():
+        assert row.forecast_sales == pytest.approx(expected[(row.country, row.day)], abs=1e-9)

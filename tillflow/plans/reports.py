@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import approx, cleaning, files, notifications, reports, sinks, splitting, windows
+from tillflow.operators import approx, cleaning, files, notifications, reports, segments, sinks, splitting, windows
 from tillflow.operators.keystats import key_stats as _key_stats
 from tillflow.sources import tables
 
@@ -244,3 +244,13 @@ def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.notified_lines(tables.file_notices(spark, data_dir), _lines(spark, data_dir))
+
+
+# Customer analytics.
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(_lines(spark, data_dir))
+
+
+def daily_country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.daily_country_sales_forecast(_lines(spark, data_dir))
