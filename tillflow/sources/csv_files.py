@@ -9,8 +9,10 @@ that order, so a misfiled header fails the read instead of silently swapping
 fields.  The groups are then aligned by name.
 
 Every field is read as text, unchanged: edge spaces kept, doubled quotes
-understood, an empty field kept as ``''`` (a line cut short gets nulls for
-its missing trailing fields).
+understood, an empty field read as ``''``.  Spark's CSV reader returns an
+unquoted empty field and a field missing from a line cut short alike, so both
+read as ``''``; a column absent from a file's header (``Date`` in country
+files) is null.
 """
 
 from __future__ import annotations
@@ -60,7 +62,10 @@ def read_invoice_csv(
     present = set(names)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in LINE_COLUMNS[1:]],
+        *[
+            F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
+            for c in LINE_COLUMNS[1:]
+        ],
     )
 
 
