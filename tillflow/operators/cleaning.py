@@ -13,8 +13,9 @@ An invalid line carries the first failing check as its reason, in this order:
 ``missing_customer``, ``bad_timestamp``, ``bad_customer``.
 
 Valid lines are priced: ``Sales = quantity * price`` rounded to cents per line,
-before any sum.  Everything is one projection over the scan, so validation,
-typing and pricing fuse into the same generated code as the Parquet reader.
+before any sum.  Parsing, validation and pricing are built-in expressions in
+the same generated code stage as the Parquet reader, and each line is parsed
+exactly once (see :func:`validate`).
 """
 
 from __future__ import annotations
@@ -48,13 +49,20 @@ def validate(lines: DataFrame) -> DataFrame:
     """Add typed fields (``_qty``, ``_price``, ``_time``, ``_customer``) and ``reason``.
 
     ``reason`` is null for a valid line.  The raw columns are kept.
+
+    The four parsers are evaluated once per line, inside a one-row generator.
+    Written as a plain projection, a later ``reason IS NULL`` filter would be
+    pushed below it with every regular expression and cast inlined, and a
+    filter re-evaluates repeated subexpressions, so each line would be parsed
+    several times.  Filters on the generator's typed output stay above it.
     """
-    qty, price = parse_integer("Quantity"), parse_decimal("UnitPrice")
-    ts, customer = parse_strict_time("InvoiceDate"), parse_customer("CustomerID")
-    typed = lines.select(
-        *[F.col(c) for c in lines.columns],
-        qty.alias("_qty"), price.alias("_price"), ts.alias("_time"), customer.alias("_customer"),
+    typed = F.struct(
+        parse_integer("Quantity").alias("_qty"),
+        parse_decimal("UnitPrice").alias("_price"),
+        parse_strict_time("InvoiceDate").alias("_time"),
+        parse_customer("CustomerID").alias("_customer"),
     )
+    parsed = lines.select(*[F.col(c) for c in lines.columns], F.inline(F.array(typed)))
     raw_customer = F.col("CustomerID")
     reason = (
         F.when(F.col("_qty").isNull(), "bad_quantity")
@@ -65,7 +73,7 @@ def validate(lines: DataFrame) -> DataFrame:
         .when(F.col("_time").isNull(), "bad_timestamp")
         .when(F.col("_customer").isNull(), "bad_customer")
     )
-    return typed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def line_sales_value() -> F.Column:

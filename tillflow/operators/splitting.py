@@ -5,11 +5,13 @@ split parses ``InvoiceDate`` (``yyyy-MM-dd HH:mm:ss``, else ``M/d/yyyy H:mm``)
 and adds ``Date``; rows whose time does not parse keep a null ``Date`` and are
 written to the null partition rather than lost.
 
-A split is one scan, one shuffle on (partition value, salt) and one
-partitioned write.  The salt spreads a hot value (one country may hold most
-lines) over several writer tasks, and is a hash of the row so that a retried
-task sends every row to the same place.  Only the partitions written are
-replaced (dynamic partition overwrite).
+A split is one scan, one shuffle on the partition value and one partitioned
+write.  The shuffle is a rebalance: adaptive execution sizes the writer
+tasks from the bytes actually shuffled, merging small values into one task
+and splitting a hot value (one country may hold most lines) over several,
+so files are neither tiny nor huge whatever the data volume.  Hash
+partitioning is deterministic, so a retried task rewrites the same rows.
+Only the partitions written are replaced (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -85,22 +87,16 @@ def first_days(lines: DataFrame, n: int = 1) -> DataFrame:
     return framed.join(F.broadcast(days), "Date", "left_semi")
 
 
-def _salted(df: DataFrame, part: str, salt_buckets: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    return df.repartition(F.col(part), salt)
-
-
 def write_split(
     df: DataFrame,
     out: str,
     part: str,
     fmt: str = "csv",
-    salt_buckets: int = 8,
     max_records_per_file: int = 1_000_000,
 ) -> None:
     """Write ``df`` as one folder per value of ``part``, replacing only those folders."""
     writer = (
-        _salted(df, part, salt_buckets)
+        df.hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -120,9 +116,9 @@ def country_split_schema() -> StructType:
     return StructType([StructField(c, StringType()) for c in [*SPLIT_COLUMNS, "Date"]])
 
 
-def split_by_day(lines: DataFrame, out: str, fmt: str = "csv", salt_buckets: int = 8) -> None:
+def split_by_day(lines: DataFrame, out: str, fmt: str = "csv") -> None:
     """Write one uncleaned folder per invoice day (``Date=yyyy-MM-dd``), null day included."""
-    write_split(with_split_time(lines).select(*SPLIT_COLUMNS, "Date"), out, "Date", fmt, salt_buckets)
+    write_split(with_split_time(lines).select(*SPLIT_COLUMNS, "Date"), out, "Date", fmt)
 
 
 def split_first_days(lines: DataFrame, out: str, n: int = 1, fmt: str = "csv") -> None:
@@ -130,12 +126,12 @@ def split_first_days(lines: DataFrame, out: str, n: int = 1, fmt: str = "csv") -
     write_split(first_days(lines, n).select(*SPLIT_COLUMNS, "Date"), out, "Date", fmt)
 
 
-def split_by_country(lines: DataFrame, out: str, fmt: str = "csv", salt_buckets: int = 8) -> None:
+def split_by_country(lines: DataFrame, out: str, fmt: str = "csv") -> None:
     """Write one uncleaned folder per exact country text.
 
     Empty and missing countries share the default (null) partition.
     """
-    write_split(lines.select(*SPLIT_COLUMNS, "Date"), out, "Country", fmt, salt_buckets)
+    write_split(lines.select(*SPLIT_COLUMNS, "Date"), out, "Country", fmt)
 
 
 def read_split(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:

@@ -40,8 +40,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_session_time(spark.read.parquet(table_path(data_dir, name)))
 
 
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    A Parquet file is split by row groups, so a table stored as a few large
+    row groups is read by a few tasks however many cores there are, and the
+    per-line parsing that follows runs nearly serially.  Such an input is
+    redistributed round-robin (only the columns the query reads travel).  A
+    large table arrives in many splits and is left as it is: no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INVOICE_LINES)
+    return spread_if_undersplit(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
