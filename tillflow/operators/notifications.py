@@ -22,10 +22,12 @@ def _json_string(doc: Column, field: str) -> tuple[Column, Column]:
     return F.schema_of_variant(node) == F.lit("STRING"), F.try_variant_get(doc, f"$.{field}", "string")
 
 
-def with_notice_path(notices: DataFrame, scheme: str = SCHEME) -> DataFrame:
+def with_notice_path(notices: DataFrame, scheme: str = SCHEME, prefix: str = "") -> DataFrame:
     """Add ``path`` (null when the message does not qualify) and ``generation``.
 
-    ``generation`` is the metadata's generation value as text, or null.
+    ``path`` is ``scheme + bucket + "/" + prefix + name``; a ``prefix`` serves
+    deployments that notify names relative to a folder.  ``generation`` is the
+    metadata's generation value as text, or null.
     """
     data = F.col("data")
     trimmed = F.trim(data)
@@ -35,7 +37,7 @@ def with_notice_path(notices: DataFrame, scheme: str = SCHEME) -> DataFrame:
     name_ok, name = _json_string(doc, "name")
     qualifies = F.coalesce(bucket_ok & name_ok, F.lit(False))
     return notices.withColumn(
-        "path", F.when(qualifies, F.concat(F.lit(scheme), bucket, F.lit("/"), name))
+        "path", F.when(qualifies, F.concat(F.lit(scheme), bucket, F.lit("/" + prefix), name))
     ).withColumn("generation", F.try_variant_get(doc, "$.generation", "string"))
 
 
