@@ -18,7 +18,6 @@ from tillflow.operators.notifications import CSV_SUFFIX
 
 # Object names of day files: by_day/STORE/yyyy-MM-dd-Invoice.csv
 DAY_FILE_PATTERN = r"^by_day/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})-Invoice\.csv$"
-DAY_FILE_COLUMNS = [*CSV_COLUMNS[:-1], "Country", "Date"]
 
 
 def missing_day_files(files: DataFrame, first_day: dt.date | str, last_day: dt.date | str) -> DataFrame:
@@ -84,13 +83,23 @@ def late_lines(files: DataFrame, lines: DataFrame, delay: str = "1 day", width_s
     the watermark is the newest valid invoice time of all earlier batches
     minus ``delay``; a line is late if its window ends at or before it.
 
-    The running maximum over batches is taken in two levels so that no task
-    holds every batch: per creation day (a window over days, whose number is
-    bounded by the calendar, not by the data), then within each day.
+    Lines are read once and reduced to one row per (file, window) holding
+    the line count and the newest time; everything after that works on
+    those rows and on per-file rows.  The running maximum over batches is
+    taken in two levels so that no task holds every batch: per creation day
+    (a window over days, whose number is bounded by the calendar, not by the
+    data), then within each day.
     """
     csv_files = files.where(F.col("object_name").endswith(CSV_SUFFIX)).select("file_path", "created_at")
-    valid = clean_lines(lines).select("file_path", "InvoiceDate")
-    per_file = valid.groupBy("file_path").agg(F.max("InvoiceDate").alias("_newest"))
+    window_end = F.timestamp_seconds(
+        (F.floor(F.unix_seconds("InvoiceDate") / F.lit(width_seconds)) + F.lit(1)) * F.lit(width_seconds)
+    )
+    per_window = (
+        clean_lines(lines)
+        .groupBy("file_path", window_end.alias("_end"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("InvoiceDate").alias("_newest"))
+    )
+    per_file = per_window.groupBy("file_path").agg(F.max("_newest").alias("_newest"))
     batches = (
         csv_files.join(per_file, "file_path", "left")
         .groupBy("created_at")
@@ -111,14 +120,12 @@ def late_lines(files: DataFrame, lines: DataFrame, delay: str = "1 day", width_s
             (F.greatest("_prior_days", "_prior_batches") - F.expr(f"INTERVAL {delay}")).alias("_watermark"),
         )
     )
-    window_end = F.timestamp_seconds(
-        (F.floor(F.unix_seconds("InvoiceDate") / F.lit(width_seconds)) + F.lit(1)) * F.lit(width_seconds)
-    )
-    lined = valid.join(csv_files, "file_path").join(marks, "created_at")
+    file_marks = csv_files.join(marks, "created_at").select("file_path", "_watermark")
     return (
-        lined.where(window_end <= F.col("_watermark"))
+        per_window.join(file_marks, "file_path")
+        .where(F.col("_end") <= F.col("_watermark"))
         .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("late_lines"))
+        .agg(F.sum("_n").alias("late_lines"))
     )
 
 
