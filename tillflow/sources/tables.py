@@ -49,10 +49,12 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
     redistributed round-robin (only the columns the query reads travel).  A
     large table arrives in many splits and is left as it is: no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access: keep the scan as it is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
