@@ -1,4 +1,4 @@
-"""Customer segments and the sales forecast, against brute-force pandas versions."""
+"""Queries without reference SQL, against brute-force pandas versions: segments, forecast, re-uploads."""
 
 from __future__ import annotations
 
@@ -58,3 +58,27 @@ def test_forecast_matches_brute_force(spark, lines):
     assert len(got) == len(expected)
     for row in got.itertuples():
         assert row.forecast_sales == pytest.approx(expected[(row.country, row.day)], abs=1e-9)
+
+
+def test_reuploaded_files_match_brute_force(spark, odd_dir):
+    import re
+
+    from tillflow.operators.files import reuploaded_files
+
+    raw = tables.invoice_lines(spark, odd_dir).toPandas()
+    columns = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    contents = {}
+    for path, group in raw.groupby("file_path"):
+        rows = sorted(tuple("\x00" if v is None else v for v in row) for row in group[columns].itertuples(index=False))
+        contents[path] = rows
+    groups = {}
+    for path, rows in contents.items():
+        groups.setdefault(re.sub(r" \[[0-9]+\](\.csv)$", r"\1", path), []).append(rows)
+    expected = {
+        name: (len(copies), min(map(len, copies)), max(map(len, copies)), all(c == copies[0] for c in copies))
+        for name, copies in groups.items() if len(copies) >= 2
+    }
+    got = {r.canonical_path: (r.copies, r.min_lines, r.max_lines, r.identical)
+           for r in reuploaded_files(tables.invoice_lines(spark, odd_dir)).collect()}
+    assert got == expected
+    assert got, "the odd-rows tables hold re-uploaded files"

@@ -76,6 +76,37 @@ def file_arrival_lag(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+# A re-upload repeats an object under a name with a copy number: "X [1].csv".
+COPY_SUFFIX_PATTERN = r" \[[0-9]+\](\.csv)$"
+_FINGERPRINT_MODULUS = 2147483647
+
+
+def reuploaded_files(lines: DataFrame) -> DataFrame:
+    """Objects uploaded again under a copy name, whose lines are counted twice.
+
+    Files are grouped by their name without the copy number.  Each file is
+    first reduced to its line count and an order-independent fingerprint of
+    its lines (two sums of row hashes), so a group is compared on a few
+    per-file rows, never on lines.  ``identical`` is true when every copy has
+    the same line count and fingerprints as the others.
+    """
+    columns = [F.coalesce(F.col(c), F.lit("\u0000")) for c in CSV_COLUMNS]
+    modulus = F.lit(_FINGERPRINT_MODULUS)
+    per_file = lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.pmod(F.xxhash64(*columns), modulus)).alias("_f1"),
+        F.sum(F.pmod(F.hash(*columns), modulus)).alias("_f2"),
+    )
+    canonical = F.regexp_replace("file_path", COPY_SUFFIX_PATTERN, "$1")
+    groups = per_file.groupBy(canonical.alias("canonical_path")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_lines").alias("min_lines"),
+        F.max("_lines").alias("max_lines"),
+        (F.count_distinct("_lines", "_f1", "_f2") == 1).alias("identical"),
+    )
+    return groups.where(F.col("copies") >= 2)
+
+
 def late_lines(files: DataFrame, lines: DataFrame, delay: str = "1 day", width_seconds: int = 20) -> DataFrame:
     """Valid lines a windowed stream would drop as late, when files arrive in listing order.
 

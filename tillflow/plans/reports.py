@@ -254,3 +254,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.daily_country_sales_forecast(_lines(spark, data_dir))
+
+
+def reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.reuploaded_files(_lines(spark, data_dir))
