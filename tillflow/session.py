@@ -16,13 +16,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and shuffle sizes at run time and
-    splits skewed shuffle partitions; the session zone is UTC.
+    splits skewed shuffle partitions; the session zone is UTC; streaming
+    state (the set of file paths already read) lives in RocksDB, off the JVM
+    heap, so it can grow with the number of files.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "tillflow", **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
