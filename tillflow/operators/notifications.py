@@ -41,21 +41,23 @@ def with_notice_path(notices: DataFrame, scheme: str = SCHEME, prefix: str = "")
     ).withColumn("generation", F.try_variant_get(doc, "$.generation", "string"))
 
 
-def notification_paths(notices: DataFrame) -> DataFrame:
+def notification_paths(notices: DataFrame, scheme: str = SCHEME, prefix: str = "") -> DataFrame:
     """One row per qualifying message, redeliveries included: id, publish time, path."""
     return (
-        with_notice_path(notices)
+        with_notice_path(notices, scheme, prefix)
         .where(F.col("path").isNotNull())
         .select("message_id", "publish_time", "path")
     )
 
 
-def csv_notification_paths(notices: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
+def csv_notification_paths(
+    notices: DataFrame, suffix: str = CSV_SUFFIX, scheme: str = SCHEME, prefix: str = ""
+) -> DataFrame:
     """Qualifying messages whose path ends with ``.csv`` (case counts).
 
     This also drops folder markers, manifests and notes.
     """
-    return notification_paths(notices).where(F.col("path").endswith(suffix))
+    return notification_paths(notices, scheme, prefix).where(F.col("path").endswith(suffix))
 
 
 def distinct_notified_files(notices: DataFrame) -> DataFrame:
