@@ -163,7 +163,7 @@ typed AS (
          THEN CAST(CAST(trunc(try_cast(trim(CustomerID) AS DOUBLE)) AS HUGEINT) AS VARCHAR) END AS cust
   FROM invoice_lines
 ),
-judged AS (
+checked AS (
   SELECT *,
     CASE WHEN q IS NULL THEN 'bad_quantity'
          WHEN q < 0 THEN 'negative_quantity'
@@ -177,7 +177,7 @@ judged AS (
 valid AS (
   SELECT *, CAST(printf('%.2f', CAST(q AS DOUBLE) * p) AS DOUBLE) AS sales,
          coalesce(Country, '') AS country_key
-  FROM judged WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL
 )
 """
 
@@ -198,11 +198,11 @@ FROM typed
 REJECTED_LINES_SQL = "WITH " + TYPED_LINES_SQL + r"""
 SELECT file_path, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
        CustomerID, Country, reason
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 REJECT_REASON_COUNTS_SQL = "WITH " + TYPED_LINES_SQL + r"""
-SELECT coalesce(reason, 'accepted') AS reason, count(*) AS rows FROM judged GROUP BY 1
+SELECT coalesce(reason, 'accepted') AS reason, count(*) AS rows FROM checked GROUP BY 1
 """
 
 LINE_SALES_SQL = "WITH " + TYPED_LINES_SQL + r"""
