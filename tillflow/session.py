@@ -65,10 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tillflow-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
