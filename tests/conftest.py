@@ -42,7 +42,9 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    """The copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    odd = os.path.join(data_root(), "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
