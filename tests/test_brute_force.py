@@ -82,3 +82,54 @@ def test_reuploaded_files_match_brute_force(spark, odd_dir):
            for r in reuploaded_files(tables.invoice_lines(spark, odd_dir)).collect()}
     assert got == expected
     assert got, "the odd-rows tables hold re-uploaded files"
+
+
+@pytest.fixture(scope="module")
+def clean_frame(spark, odd_dir):
+    return clean_lines(tables.invoice_lines(spark, odd_dir)).toPandas()
+
+
+def test_distinct_customers_estimates(spark, odd_dir, clean_frame):
+    from tillflow.operators.approx import approx_distinct_customers_hourly
+
+    got = approx_distinct_customers_hourly(tables.invoice_lines(spark, odd_dir)).toPandas()
+    frame = clean_frame.assign(hour=pd.to_datetime(clean_frame["InvoiceDate"]).dt.floor("h"))
+    exact = frame.groupby(["hour", "Country"])["CustomerID"].nunique()
+    assert len(got) == len(exact)
+    for row in got.itertuples():
+        true = exact[(pd.Timestamp(row.window_start), row.country)]
+        if true < 10:
+            assert row.customers == true
+        else:
+            assert abs(row.customers - true) <= 0.05 * true
+
+
+def test_sales_quantiles_ranks(spark, odd_dir, clean_frame):
+    import math
+
+    from tillflow.operators.approx import approx_line_sales_quantiles
+
+    got = approx_line_sales_quantiles(tables.invoice_lines(spark, odd_dir)).toPandas()
+    for row in got.itertuples():
+        values = sorted(clean_frame.loc[clean_frame["Country"] == row.country, "Sales"])
+        n = len(values)
+        assert row.n == n
+        for q, estimate in ((0.5, row.p50), (0.95, row.p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_top_stock_codes_bounds(spark, odd_dir, clean_frame):
+    from tillflow.operators.approx import approx_top_stock_codes
+
+    missing = "\x00missing"
+    got = approx_top_stock_codes(tables.invoice_lines(spark, odd_dir)).toPandas().fillna({"StockCode": missing})
+    counts = clean_frame.fillna({"StockCode": missing}).groupby("StockCode").size().sort_values(ascending=False)
+    total = len(clean_frame)
+    assert len(got) == min(20, len(counts)) and got["StockCode"].is_unique
+    for row in got.itertuples():
+        assert abs(row.lines - counts[row.StockCode]) <= 0.001 * total
+    twentieth = counts.iloc[min(20, len(counts)) - 1]
+    must = set(counts[counts > twentieth + 0.002 * total].index)
+    assert must <= set(got["StockCode"])
