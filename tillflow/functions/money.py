@@ -13,6 +13,8 @@ the order in which partitions are combined.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -31,8 +33,14 @@ def round_cents(x: Column, places: int = 2) -> Column:
     when ``y`` lies exactly halfway between two integers can the error change
     the result, and then it decides the direction; a true tie (``err == 0``)
     goes to the even neighbour, which ``rint`` does.
+
+    From ``2**(52 - floor(log2(10**places)))`` upwards (2**46 for cents)
+    neighbouring doubles are further apart than one unit of the last place,
+    so the double nearest to the rounded value is ``x`` itself; below that
+    bound ``y`` stays under 2**53, where the error-free product is exact.
     """
     scale = float(10**places)
+    exact_above = float(2 ** (52 - math.floor(math.log2(10**places))))
     y = x * F.lit(scale)
     big = x * F.lit(_SPLIT)
     hi = big - (big - x)
@@ -45,7 +53,7 @@ def round_cents(x: Column, places: int = 2) -> Column:
         .when(halfway & (err < 0), y - F.lit(0.5))
         .otherwise(nearest)
     )
-    return rounded / F.lit(scale)
+    return F.when(F.abs(x) >= F.lit(exact_above), x).otherwise(rounded / F.lit(scale))
 
 
 def to_cents(x: Column) -> Column:
