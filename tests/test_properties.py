@@ -51,3 +51,29 @@ def test_every_line_is_accepted_or_rejected_once(spark, lines):
     assert sum(counts.values()) == len(lines)
     assert counts.get(cleaning.ACCEPTED, 0) == accepted
     assert set(counts) <= {cleaning.ACCEPTED, *cleaning.REASONS}
+
+
+keyed = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "B ", None]), st.one_of(st.none(), st.integers(-10**9, 10**9))),
+    min_size=1, max_size=80,
+)
+
+
+@SETTINGS
+@given(values=keyed)
+def test_key_stats_lines_match_python_formatting(spark, values):
+    from tillflow.operators.keystats import format_key_stats, key_stats
+
+    df = spark.createDataFrame(values, "key string, value long")
+    got = sorted(r.line for r in format_key_stats(key_stats(df)).collect())
+    groups: dict = {}
+    for key, value in values:
+        groups.setdefault(key, [])
+        if value is not None:
+            groups[key].append(value)
+    expected = []
+    for key, vals in groups.items():
+        total, count = sum(vals), len(vals)
+        average = total / count if count else 0
+        expected.append(f"Key: {key}, Sum: {total}, Count: {count}, Average: {average:.2f}")
+    assert got == sorted(expected)
