@@ -145,5 +145,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = read(spark, data_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
     known = F.filter("found", lambda s: s["kind"].isin(*FORMATS))
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS]
-    return found.select("doc_id", *counts, F.sha2(told(known), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, FORMATS), F.sha2(told(known), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
