@@ -166,10 +166,15 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return with_python_column(docs, "grade_tails", "array<double>", "text", lambda texts: [model.tail(x) for x in texts])
 
 
-def graded_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, grade)`` of the documents that ``labels(doc_id, quality, toxic)`` covers."""
+def graded_examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> DataFrame:
+    """``(text, grade)`` of up to ``most`` of the documents that ``labels(doc_id, quality, toxic)`` covers.
+
+    They are chosen by a hash of their id before any text is read, and are few enough to broadcast.
+    """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id").select("text", "grade")
+    graded = labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null")
+    some = graded.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "grade")
 
 
 def keep_good(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:

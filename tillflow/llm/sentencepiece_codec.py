@@ -22,7 +22,7 @@ from tillflow.llm.columns import read, with_python_column
 
 MARK = "▁"
 #: Distinct chunks that one worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 _CHUNK = re.compile(r" +[^ ]*")
 
