@@ -64,7 +64,7 @@ def test_line_reader_uses_the_listing(spark):
     _, listing = _files()
     frame = spark.createDataFrame(listing, "file_path string, header string")
     reader = csv_line_reader(frame)
-    lines = reader(spark, [listing[2][0]])
+    lines = reader(spark, spark.createDataFrame([(listing[2][0],)], "path string"))
     assert [(r.CustomerID, r.Country) for r in lines.collect()] == [("13047", "EIRE")]
     assert lines.where(F.col("InvoiceNo") == "1006").count() == 1
 
@@ -104,3 +104,13 @@ def test_stream_reads_notified_csv_objects(spark):
     expected = sink_totals(clean_lines(read_listed_invoices(spark, listing)))
     assert got.count() > 0
     assert normalized(got.collect()) == normalized(expected.select(*got.columns).collect())
+
+
+def test_names_and_line_breaks_survive_the_read(spark):
+    folder = tempfile.mkdtemp(prefix="invoice-names-")
+    text = STANDARD + '\n1,A,"two\nlines",1,2010-12-01 08:26:00,2.5,1.0,France\n'
+    names = ["a b.csv", "copy [1].csv", "50%25 + x.csv", "ünï.csv"]
+    paths = [_write(folder, name, text) for name in names]
+    rows = read_listed_invoices(spark, [(path, STANDARD) for path in paths]).collect()
+    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in rows) == sorted(names)
+    assert {r.Description for r in rows} == {"two\nlines"}

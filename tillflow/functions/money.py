@@ -56,11 +56,16 @@ def round_cents(x: Column, places: int = 2) -> Column:
     return F.when(F.abs(x) >= F.lit(exact_above), x).otherwise(rounded / F.lit(scale))
 
 
+#: From here on doubles are whole numbers more than a cent apart, and are summed as doubles.
+EXACT_BELOW = 1e17
+
+
 def to_cents(x: Column) -> Column:
-    """A double already rounded to cents, as an exact ``decimal(38,2)``."""
-    return x.cast(CENTS)
+    """A double already rounded to cents, as an exact ``decimal(38,2)``; null if it is too large for that."""
+    return F.when(F.abs(x) < EXACT_BELOW, x).cast(CENTS)
 
 
 def cents_sum(x: Column) -> Column:
-    """Exact sum of cent-rounded doubles, returned as a double."""
-    return F.sum(to_cents(x)).cast("double")
+    """Sum of cent-rounded doubles: exact for all amounts below ``EXACT_BELOW``, to which larger ones are added."""
+    exact, large = F.sum(to_cents(x)).cast("double"), F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
+    return F.coalesce(exact + large, exact, large)

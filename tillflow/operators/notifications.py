@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.session import allow_repeated_json_keys
+
 SCHEME = "gs://"
 CSV_SUFFIX = ".csv"
 
@@ -29,10 +31,11 @@ def with_notice_path(notices: DataFrame, scheme: str = SCHEME, prefix: str = "")
     deployments that notify names relative to a folder.  ``generation`` is the
     metadata's generation value as text, or null.
     """
-    data = F.col("data")
-    trimmed = F.trim(data)
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    doc = F.when(looks_like_object, F.try_parse_json(data))
+    allow_repeated_json_keys(notices.sparkSession)
+    # As the only element of a list, the text can be neither two documents nor one with text around it.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("data"), F.lit("]")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    doc = F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
     bucket_ok, bucket = _json_string(doc, "bucket")
     name_ok, name = _json_string(doc, "name")
     qualifies = F.coalesce(bucket_ok & name_ok, F.lit(False))

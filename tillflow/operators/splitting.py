@@ -27,7 +27,9 @@ from tillflow.functions.parsing import parse_split_time
 SPLIT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 LINE_COLUMNS = ["file_path", *SPLIT_COLUMNS, "Date"]
 
-# CSV settings that keep text exactly: quotes doubled inside quoted fields,
+# Splits are Parquet by default, which keeps every value.  CSV is offered for
+# other readers; it cannot tell the text \N from a missing value.
+# Its settings keep all other text: quotes doubled inside quoted fields,
 # edge spaces kept, and empty text distinct from a missing value, which is
 # written as the marker \N.
 NULL_MARKER = "\\N"
@@ -43,7 +45,7 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": "", "mode": "FAILFAST", "multiLine": "true"}
 
 
 def with_split_time(lines: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def write_split(
     df: DataFrame,
     out: str,
     part: str,
-    fmt: str = "csv",
+    fmt: str = "parquet",
     max_records_per_file: int = 1_000_000,
 ) -> None:
     """Write ``df`` as one folder per value of ``part``, replacing only those folders."""
@@ -116,17 +118,17 @@ def country_split_schema() -> StructType:
     return StructType([StructField(c, StringType()) for c in [*SPLIT_COLUMNS, "Date"]])
 
 
-def split_by_day(lines: DataFrame, out: str, fmt: str = "csv") -> None:
+def split_by_day(lines: DataFrame, out: str, fmt: str = "parquet") -> None:
     """Write one uncleaned folder per invoice day (``Date=yyyy-MM-dd``), null day included."""
     write_split(with_split_time(lines).select(*SPLIT_COLUMNS, "Date"), out, "Date", fmt)
 
 
-def split_first_days(lines: DataFrame, out: str, n: int = 1, fmt: str = "csv") -> None:
+def split_first_days(lines: DataFrame, out: str, n: int = 1, fmt: str = "parquet") -> None:
     """Write the day split of the ``n`` earliest invoice days only."""
     write_split(first_days(lines, n).select(*SPLIT_COLUMNS, "Date"), out, "Date", fmt)
 
 
-def split_by_country(lines: DataFrame, out: str, fmt: str = "csv") -> None:
+def split_by_country(lines: DataFrame, out: str, fmt: str = "parquet") -> None:
     """Write one uncleaned folder per exact country text.
 
     Empty and missing countries share the default (null) partition.
@@ -134,7 +136,7 @@ def split_by_country(lines: DataFrame, out: str, fmt: str = "csv") -> None:
     write_split(lines.select(*SPLIT_COLUMNS, "Date"), out, "Country", fmt)
 
 
-def read_split(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
+def read_split(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a split dataset back, with its partition column typed by ``schema``."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":

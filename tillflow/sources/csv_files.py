@@ -17,6 +17,7 @@ files) is null.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ CSV_READ_OPTIONS = {
     "nullValue": "\\N",
     "encoding": "UTF-8",
 }
+#: Signs that Hadoop would read as patterns in a path.
+_GLOB_SIGNS = re.compile(r"[\[\]{}*?\\]")
+#: Objects that one read names at most.
+PATHS_PER_READ = 1000
+
 LINE_COLUMNS = [f.name for f in RAW_LINE.fields]
 
 
@@ -44,10 +50,13 @@ def read_invoice_csv(
     spark: SparkSession,
     paths: list[str],
     header: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV objects that share one header line, as raw invoice lines.
 
+    With ``multi_line`` quoted fields may hold line breaks, and each object is
+    read by one task; without it large objects are read in parts.
+
     Columns missing from the layout (``Date`` in country files) are null;
     ``file_path`` is the object each line came from.
     """
@@ -57,11 +66,12 @@ def read_invoice_csv(
         spark.read.schema(schema)
         .options(**CSV_READ_OPTIONS)
         .option("multiLine", str(multi_line).lower())
-        .csv(paths)
+        .csv([_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths])
     )
     present = set(names)
     return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        # Spark gives the path as a URI, in which only "+" stands for itself though decoding makes it a space.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
         *[
             F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
             for c in LINE_COLUMNS[1:]
@@ -73,6 +83,7 @@ def read_listed_invoices(
     spark: SparkSession,
     listing: Iterable[tuple[str, str | None]],
     skip_missing: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame | None:
     """Read the files of a listing given as ``(path, header)`` pairs, grouped by header.
 
@@ -87,7 +98,11 @@ def read_listed_invoices(
         if skip_missing and not path_exists(spark, path):
             continue
         groups.setdefault(header, []).append(path)
-    parts = [read_invoice_csv(spark, paths, header) for header, paths in sorted(groups.items())]
+    parts = [
+        read_invoice_csv(spark, paths[start : start + PATHS_PER_READ], header, multi_line)
+        for header, paths in sorted(groups.items())
+        for start in range(0, len(paths), PATHS_PER_READ)
+    ]
     if not parts:
         return None
     result = parts[0]
