@@ -30,7 +30,7 @@ BLOCK = 5000
 #: A vector is written to each list within this ratio of its nearest centroid's distance, up to ``COPIES``.
 BORDER, COPIES = 1.05, 4
 #: A query reads each list within this ratio.
-REACH = 1.15
+REACH = 1.08
 
 
 def balanced_centroids(vectors: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
@@ -196,7 +196,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
     right = sent.join(F.broadcast(sizes), "list").select("list", every("blocks").alias("b"), block("query", "query_blocks").alias("q"), "vector", "query")
 
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, float]] = []
+        out: list[tuple[int, list[dict]]] = []
         if len(vectors) and len(queries):
             points, ids = _matrix(vectors["vector"].combine_chunks(), width), vectors["ids"].to_pylist()
             asked = _matrix(queries["vector"].combine_chunks(), width)
@@ -206,15 +206,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
                 best = np.flatnonzero(scores >= scores[best].min())
                 exact = (points[best] * vector).sum(axis=1)
                 ranked = sorted((-score, i) for score, at in zip(exact.tolist(), best) for i in ids[at])
-                out += [(query, i, -score) for score, i in ranked[: k + 1]]
-        query, vec_id, score = zip(*out) if out else ((), (), ())
-        return pa.table({"query": pa.array(query, pa.int64()), "vec_id": pa.array(vec_id, pa.int64()), "score": pa.array(score, pa.float64())})
+                out.append((query, [{"minus": score, "vec_id": i} for score, i in ranked[: k + 1]]))
+        query, found = zip(*out) if out else ((), ())
+        kind = pa.list_(pa.struct([("minus", pa.float64()), ("vec_id", pa.int64())]))
+        return pa.table({"query": pa.array(query, pa.int64()), "found": pa.array(found, kind)})
 
     key = ["list", "b", "q"]
-    met = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, vec_id long, score double")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    best = met.distinct().withColumn("place", F.row_number().over(order)).where(f"place <= {k + 1}")
-    results = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("found"))
+    met = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, found array<struct<minus:double,vec_id:long>>")
+    # A query has at most k + 1 results from each of its lists.
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1)
+    results = met.groupBy("query").agg(merged.alias("found"))
     answered = wanted.join(results, wanted["class"] == results["query"]).select("vector", "found")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return asked.join(answered, "vector").select("query_id", F.posexplode(others).alias("at", "x")).select(
