@@ -11,7 +11,7 @@ from tillflow.session import build_session
 
 TABLES = [
     "invoice_lines", "invoice_files", "file_notices",
-    "country_window_sales", "customer_window_sales", "key_values",
+    "country_window_sales", "customer_window_sales", "key_values", "csv_objects", "csv_notices",
 ]
 
 

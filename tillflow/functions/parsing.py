@@ -57,7 +57,8 @@ def parse_customer(text: str | Column) -> Column:
     """
     value = parse_decimal(text)
     whole = value - (value % F.lit(1.0))
-    return whole.try_cast("decimal(38,0)").cast("string")
+    # Numbers of over 38 digits fit no decimal.
+    return F.when(whole.isNotNull(), F.coalesce(whole.try_cast("decimal(38,0)").cast("string"), F.format_string("%.0f", whole)))
 
 
 def parse_strict_time(text: str | Column) -> Column:

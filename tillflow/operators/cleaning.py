@@ -20,7 +20,9 @@ exactly once (see :func:`validate`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import round_cents
@@ -45,10 +47,11 @@ REASONS = [
 ACCEPTED = "accepted"
 
 
-def validate(lines: DataFrame) -> DataFrame:
+def validate(lines: DataFrame, parse_time: Callable[[str], Column] = parse_strict_time) -> DataFrame:
     """Add typed fields (``_qty``, ``_price``, ``_time``, ``_customer``) and ``reason``.
 
-    ``reason`` is null for a valid line.  The raw columns are kept.
+    ``reason`` is null for a valid line.  The raw columns are kept.  ``parse_time``
+    reads ``InvoiceDate``; another one admits further time formats.
 
     The four parsers are evaluated once per line, inside a one-row generator.
     Written as a plain projection, a later ``reason IS NULL`` filter would be
@@ -59,7 +62,7 @@ def validate(lines: DataFrame) -> DataFrame:
     typed = F.struct(
         parse_integer("Quantity").alias("_qty"),
         parse_decimal("UnitPrice").alias("_price"),
-        parse_strict_time("InvoiceDate").alias("_time"),
+        parse_time("InvoiceDate").alias("_time"),
         parse_customer("CustomerID").alias("_customer"),
     )
     parsed = lines.select(*[F.col(c) for c in lines.columns], F.inline(F.array(typed)))
@@ -95,14 +98,14 @@ def _typed_projection() -> list:
     ]
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, parse_time: Callable[[str], Column] = parse_strict_time) -> DataFrame:
     """The valid lines, typed and priced; repeated lines are kept.
 
     ``Description`` has each comma replaced by a space, ``CustomerID`` is the
     customer number, and ``Country`` is kept as is (null as ``''``).
     """
     return (
-        validate(lines)
+        validate(lines, parse_time)
         .where(F.col("reason").isNull())
         .select(*_typed_projection())
         .withColumn("Sales", line_sales_value())

@@ -44,6 +44,17 @@ def with_notice_path(notices: DataFrame, scheme: str = SCHEME, prefix: str = "")
     ).withColumn("generation", F.try_variant_get(doc, "$.generation", "string"))
 
 
+def within_folder(notices: DataFrame, folder: str) -> DataFrame:
+    """The messages that name an object whose name starts with ``folder``.
+
+    A bucket can hold the same lines twice, split by day and by country; a job confined to one
+    folder counts them once.
+    """
+    path = F.col("path")
+    named = with_notice_path(notices, scheme="").where(path.substr(F.instr(path, "/") + 1, F.length(path)).startswith(folder))
+    return named.drop("path", "generation")
+
+
 def notification_paths(notices: DataFrame, scheme: str = SCHEME, prefix: str = "") -> DataFrame:
     """One row per qualifying message, redeliveries included: id, publish time, path."""
     return (

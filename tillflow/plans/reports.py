@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.operators import approx, cleaning, files, notifications, reports, segments, sinks, splitting, windows
+from tillflow.operators import approx, cleaning, files, notifications, purchases, reports, segments, sinks, splitting, windows
 from tillflow.operators.keystats import key_stats as _key_stats
-from tillflow.sources import tables
+from tillflow.operators.notifications import CSV_SUFFIX
+from tillflow.sources import csv_texts, tables
 
 SLICE_COUNTRY = "France"
 SLICE_DAY = dt.date(2023, 3, 14)
@@ -258,3 +260,22 @@ def daily_country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 def reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.reuploaded_files(_lines(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.customer_retention(_lines(spark, data_dir))
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.product_association_rules(_lines(spark, data_dir))
+
+
+def returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.returns_to_purchases(_lines(spark, data_dir))
+
+
+# Partner CSV objects.
+
+def csv_read_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    objects = tables.csv_objects(spark, data_dir).where(F.col("file_path").endswith(CSV_SUFFIX))
+    return csv_texts.csv_read_verification(objects)

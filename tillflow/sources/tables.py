@@ -3,7 +3,8 @@
 The bucket's invoice CSV objects are available as the ``invoice_lines``
 table, one row per CSV data line keyed by ``file_path``; the bucket listing is
 ``invoice_files``; delivered notification messages are ``file_notices``; the
-two summary sinks and the keyed store reports complete the set.
+two summary sinks and the keyed store reports complete the set.  Partner shops
+drop their files in a second bucket: ``csv_objects`` and ``csv_notices``.
 
 Times in these tables are naive UTC wall-clock values (``timestamp_ntz``).
 They are read as session timestamps in a UTC session, so that windows and
@@ -24,6 +25,8 @@ FILE_NOTICES = "file_notices"
 COUNTRY_SINK = "country_window_sales"
 CUSTOMER_SINK = "customer_window_sales"
 KEY_VALUES = "key_values"
+CSV_OBJECTS = "csv_objects"
+CSV_NOTICES = "csv_notices"
 
 
 def as_session_time(df: DataFrame) -> DataFrame:
@@ -61,3 +64,8 @@ def summary_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, KEY_VALUES)
+
+
+def csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner shops' CSV objects, each with its whole text as ``body``."""
+    return read_table(spark, data_dir, CSV_OBJECTS)
