@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from tillflow.session import checkpoint_root
+
 #: Rows that are handled at once, so that very long texts do not add up in a worker.
 ROWS = 256
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the Parquet tables in a data folder."""
+    """One of the Parquet tables in a data folder; a local session without a checkpoint folder gets one."""
+    checkpoint_root(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
