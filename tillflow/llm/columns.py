@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -21,6 +23,19 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def as_python(column: pa.Array) -> list:
+    """The values of an Arrow column.  Lists of numbers are cut from one flat list, which is much faster
+    than Arrow's own conversion; a null list becomes an empty one, and nulls within lists are left out."""
+    if not (pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)):
+        return column.to_pylist()
+    flat = column.flatten()
+    if flat.null_count:
+        return [[x for x in row or [] if x is not None] for row in column.to_pylist()]
+    values = flat.to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)).tolist()
+    return [values[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def with_python_column(df: DataFrame, name: str, kind: str, source: str, function: Callable[[list], list]) -> DataFrame:
     """``df`` with the column ``name`` of Spark type ``kind``, which ``function`` makes from lists of ``source`` values.
 
@@ -34,7 +49,7 @@ def with_python_column(df: DataFrame, name: str, kind: str, source: str, functio
         for whole in batches:
             for start in range(0, len(whole), ROWS):
                 batch = whole.slice(start, ROWS)
-                made = pa.array(function(batch.column(source).to_pylist()), arrow_type)
+                made = pa.array(function(as_python(batch.column(source))), arrow_type)
                 yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in names), made], [*names, name])
 
     return df.mapInArrow(run, StructType([*others, StructField(name, spark_type)]))
