@@ -9,7 +9,7 @@ import datetime as dt
 
 import pytest
 
-from tillflow.operators import cleaning, keystats, notifications, windows
+from tillflow.operators import cleaning, keystats, notifications, reports, windows
 
 PATH = "gs://shop/day/2010-12-01-Invoice.csv"
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
@@ -120,10 +120,9 @@ def test_rounding_ties_follow_exact_binary_value(spark):
 
 
 def test_key_stats_text(spark):
-    # The six made-up keyed values of the combiner example.
-    values = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("b", 4), ("a", 5), ("b", 6)], "key string, value long")
+    values = spark.createDataFrame([("mug", 4), ("tray", 10), ("mug", 7), ("tray", 1), ("mug", 2)], "key string, value long")
     lines = {r.line for r in keystats.format_key_stats(keystats.key_stats(values)).collect()}
-    assert lines == {"Key: a, Sum: 9, Count: 3, Average: 3.00", "Key: b, Sum: 12, Count: 3, Average: 4.00"}
+    assert lines == {"Key: mug, Sum: 13, Count: 3, Average: 4.33", "Key: tray, Sum: 11, Count: 2, Average: 5.50"}
 
 
 def test_key_stats_nulls(spark):
@@ -201,3 +200,17 @@ def test_huge_amounts_leave_other_totals_exact(spark):
 
     rows = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e300), ("b", 1.0), ("c", None)], "k string, x double")
     assert dict(map(tuple, rows.groupBy("k").agg(cents_sum(rows.x)).collect())) == {"a": 0.3, "b": 1e300, "c": None}
+
+
+def test_reports_on_lines_worked_out_by_hand(lines):
+    months = {tuple(row) for row in reports.monthly_country_sales(lines).collect()}
+    december = dt.date(2010, 12, 1)
+    assert months == {
+        (december, "United Kingdom", 57.38, 2, 3),
+        (december, "France", 10.0, 1, 2),
+        (december, "EIRE", 7.77, 1, 2),
+    }
+    assert [tuple(row) for row in reports.returns_by_country(lines).collect()] == [("United Kingdom", 1, 1, 2.55)]
+    totals = {row.InvoiceNo: row for row in reports.invoice_totals(lines).collect()}
+    assert {number: row.total_sales for number, row in totals.items()} == SALES | {"1001": 30.6}
+    assert tuple(totals["1001"])[1:] == ("17850", "United Kingdom", ts("2010-12-01 08:26:00"), 2, 30.6)

@@ -65,7 +65,17 @@ def to_cents(x: Column) -> Column:
     return F.when(F.abs(x) < EXACT_BELOW, x).cast(CENTS)
 
 
+def cents_parts(x: Column) -> tuple[Column, Column]:
+    """Sums of the amounts below ``EXACT_BELOW`` (exact) and of the larger ones; both can be summed further."""
+    return F.sum(to_cents(x)), F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
+
+
+def joined_cents(exact: Column, large: Column) -> Column:
+    """One total from both sums of ``cents_parts``."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + large, exact, large)
+
+
 def cents_sum(x: Column) -> Column:
     """Sum of cent-rounded doubles: exact for all amounts below ``EXACT_BELOW``, to which larger ones are added."""
-    exact, large = F.sum(to_cents(x)).cast("double"), F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
-    return F.coalesce(exact + large, exact, large)
+    return joined_cents(*cents_parts(x))
