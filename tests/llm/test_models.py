@@ -9,7 +9,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillflow.llm import chat_format, language_model, mixing, quality_classifier, sentencepiece_codec, url_templates, vector_search
+from tillflow.llm import attention, chat_format, language_model, mixing, quality_classifier, sentencepiece_codec, url_templates, vector_search
 
 
 def test_classifier_tells_good_from_poor_texts_it_has_not_seen(spark):
@@ -84,6 +84,19 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
         assert row.score < 0
 
 
+def test_every_token_is_learned_from_once(spark):
+    texts, model = [" ".join(f"word{i}" for i in range(3000)), "one two", "", None], sentencepiece_codec.read_model()
+    codec = sentencepiece_codec.codec(model).model
+    ids = np.arange(codec.get_piece_size() + 1) % 50
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = language_model.training_windows(docs, ids, model).collect()
+    windows = np.stack([np.frombuffer(row.window, np.uint8) for row in rows])
+    targets = collections.Counter(windows[:, attention.CONTEXT + 1 :].reshape(-1).tolist())
+    del targets[50]  # places outside a text
+    pieces = [i for text in texts for word in (text or "").split() for i in codec.encode(word)] + [len(ids) - 1] * len(texts)
+    assert targets == collections.Counter(ids[pieces].tolist())
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 8)) * rng.uniform(0.5, 2, (1500, 1))
