@@ -84,17 +84,31 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
         assert row.score < 0
 
 
+def test_equally_common_words_are_told_apart_by_their_context(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ROUNDS", 4)
+    codec = sentencepiece_codec.codec(sentencepiece_codec.read_model()).model
+    pieces = (codec.id_to_piece(i) for i in range(300, codec.get_piece_size()))
+    words = [x[1:] for x in pieces if x[1:].isascii() and x[1:].isalpha() and x[1:].islower() and len(codec.encode(x[1:])) == 1][:400]
+    pairs, rng = np.array(words).reshape(200, 2), np.random.default_rng(0)
+    learned = [" ".join(" ".join(pairs[i]) for i in rng.permutation(200)) for _ in range(400)]
+    fitting, crossed = [" ".join(x) for x in pairs], [f"{a} {b}" for a, b in zip(pairs[:, 0], np.roll(pairs[:, 1], 1))]
+    docs = spark.createDataFrame(list(enumerate(fitting + crossed + learned)), "doc_id long, text string").coalesce(1)
+    rows = language_model.score_documents(docs, F.col("doc_id") < 400, sentencepiece_codec.read_model()).where("held_out").collect()
+    score = {row.doc_id: row.score for row in rows}
+    assert sum(score[i] > score[i + 200] + 0.5 for i in range(200)) >= 190
+
+
 def test_every_token_is_learned_from_once(spark):
     texts, model = [" ".join(f"word{i}" for i in range(3000)), "one two", "", None], sentencepiece_codec.read_model()
     codec = sentencepiece_codec.codec(model).model
-    ids = np.arange(codec.get_piece_size() + 1) % 50
+    ids = np.arange(codec.get_piece_size() + 1, dtype=np.uint16)
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     rows = language_model.training_windows(docs, ids, model).collect()
-    windows = np.stack([np.frombuffer(row.window, np.uint8) for row in rows])
+    windows = np.stack([np.frombuffer(row.window, np.uint16) for row in rows])
     targets = collections.Counter(windows[:, attention.CONTEXT + 1 :].reshape(-1).tolist())
-    del targets[50]  # places outside a text
+    del targets[len(ids)]  # places outside a text
     pieces = [i for text in texts for word in (text or "").split() for i in codec.encode(word)] + [len(ids) - 1] * len(texts)
-    assert targets == collections.Counter(ids[pieces].tolist())
+    assert targets == collections.Counter(pieces)
 
 
 def test_neighbours_equal_brute_force(spark):
