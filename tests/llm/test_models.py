@@ -130,3 +130,13 @@ def test_neighbours_equal_brute_force(spark):
     few = table.where("vec_id < 1003 and vec_id > 1000 or vec_id = 1000")
     assert vector_search.nearest_neighbours(few, few.where("vec_id = 1000")).count() == 2
     assert vector_search.nearest_neighbours(table.where("false"), table.where("false")).count() == 0
+
+
+def test_hardly_a_neighbour_is_missed_over_many_lists(spark):
+    vectors, hits = np.random.default_rng(0).normal(size=(8000, 12)), 0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, table.where("vec_id % 40 = 0"), 5).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids"))
+    for row in found.collect():
+        best = [i for i in np.argsort(-(vectors @ vectors[row.query_id])) if i != row.query_id][:5]
+        hits += len(set(best) & set(row.ids))
+    assert hits >= 0.99 * 5 * 200

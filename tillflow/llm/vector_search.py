@@ -30,7 +30,7 @@ BLOCK = 5000
 #: A vector is written to each list within this ratio of its nearest centroid's distance, up to ``COPIES``.
 BORDER, COPIES = 1.05, 4
 #: A query reads each list within this ratio.
-REACH = 1.08
+REACH = 1.15
 
 
 def balanced_centroids(vectors: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
