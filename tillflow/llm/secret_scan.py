@@ -22,8 +22,10 @@ FORMATS = {
 #: Character class: its strings of at least one window, and the least entropy of a window in bits.
 CLASSES = {"hex_entropy": ("[0-9a-f]{20,}", 3.0), "base64_entropy": ("[A-Za-z0-9+/]{20,}", 3.8)}
 WINDOW = 20
+#: A part of a path that reads as words or a number: shorter than a window, with capitals only where words begin or throughout.
+PART = r"(?![A-Za-z0-9]{20})(([A-Z]?[a-z]+([A-Z][a-z]+)*|[A-Z]+)[0-9]*|[0-9]+)"
 #: Strings that are no secrets however mixed they look: words, numbers, paths of words, runs of the alphabet, placeholders.
-ALLOWED = r"^[A-Za-z]+$|^[0-9]+$|^/?([A-Za-z]+/)+[A-Za-z0-9]*$|(?i)abcdefgh|12345678|example|placeholder"
+ALLOWED = rf"^[A-Za-z]+$|^[0-9]+$|^/?({PART}/)+({PART})?$|(?i)abcdefgh|12345678|example|placeholder"
 
 SPAN = "struct<start:int,end:int,kind:string>"
 
