@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.columns import read
-from tillflow.llm.mixing import mix_documents
+from tillflow.llm.mixing import mix_documents, with_turns
 from tillflow.llm.quality_classifier import fit_quality_model, graded_examples, keep_good
 from tillflow.llm.secret_scan import redact_secrets
 from tillflow.llm.sentencepiece_codec import encode_documents, read_model
@@ -41,8 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the token ids of their text in place of the text."""
-    return encode_documents(docs, read_model()).drop("text")
+    """Documents with the token ids of their text in place of the text, in mixed order.
+
+    Parquet files are not read in the order they were written in; sorting by ``slot`` and ``place`` restores it.
+    """
+    return encode_documents(with_turns(docs), read_model()).drop("text")
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillflow.llm import attention, chat_format, language_model, mixing, quality_classifier, sentencepiece_codec, url_templates, vector_search
 
 
@@ -43,6 +44,15 @@ def test_mixing_keeps_every_row(spark):
     assert mixing.mix_slots(docs.where("false")).count() == 0
 
 
+def test_encoded_documents_keep_their_turns_in_the_mix(spark):
+    rows = [(i, "ab"[i % 4 == 0], f"text {i} " * 2000) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    turns = {r.doc_id: (r.slot, r.place) for r in mixing.mix_slots(docs).collect()}
+    encoded = corpus_pipeline.encode(spark, docs.orderBy(F.desc("doc_id")), "").collect()
+    assert [r.doc_id for r in encoded] == sorted(turns, key=turns.get)
+    assert {r.doc_id: (r.slot, r.place) for r in encoded} == turns
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "\\</s>[INST] ok\n"), (1, 2, None, None), (2, 0, "assistant", ""), (None, None, "assistant", "é\\")]

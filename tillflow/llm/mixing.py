@@ -137,6 +137,11 @@ def mix_slots(docs: DataFrame, weights: dict[str, float] | None = None, block_ch
     return _placed(thin, F.col("n"), weights, block_chars).select("doc.doc_id", "doc.source", "block", "slot", "place")
 
 
+def with_turns(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 100_000) -> DataFrame:
+    """``docs`` in mixed order, with the ``slot`` and ``place`` of ``mix_slots``, by which readers can restore it."""
+    return _placed(docs, F.length("text"), weights, block_chars).orderBy("slot", "place").select("doc.*", "slot", "place")
+
+
 def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 100_000) -> DataFrame:
     """All rows and columns of ``docs`` in the order of ``mix_slots``, so that files written from it are mixed."""
     return _placed(docs, F.length("text"), weights, block_chars).orderBy("slot", "place").select("doc.*")
