@@ -44,6 +44,16 @@ def test_mixing_keeps_every_row(spark):
     assert mixing.mix_slots(docs.where("false")).count() == 0
 
 
+def test_each_of_many_sources_has_its_own_share(spark):
+    rows = [(i, f"s{i % 700}" if i % 700 else None, "x" * 99) for i in range(2100)] + [(i, "s1", "x" * 99) for i in range(2100, 2110)]
+    turns = mixing.mix_slots(spark.createDataFrame(rows, "doc_id long, source string, text string"), block_chars=100).collect()
+    order = [r.source for r in sorted(turns, key=lambda r: r.slot)]
+    assert sorted(r.slot for r in turns) == list(range(2110))
+    assert all(len(set(order[i : i + 700])) == 700 for i in (0, 700, 1400)) and set(order[2100:]) == {"s1"}
+    parts = mixing.whole_parts({"a": 1.0, "b": 0.0001})
+    assert abs(parts["b"] / parts["a"] - 0.0001) < 0.00001
+
+
 def test_encoded_documents_keep_their_turns_in_the_mix(spark):
     rows = [(i, "ab"[i % 4 == 0], f"text {i} " * 2000) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
