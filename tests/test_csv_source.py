@@ -5,12 +5,13 @@ The CSV files are written by the test from made-up rows.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from tillflow.sources.csv_files import read_listed_invoices
+from tillflow.sources.csv_files import read_csv_objects, whole_records
 from tillflow.streaming.jobs import csv_line_reader
 
 STANDARD = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -25,6 +26,10 @@ def _write(folder: str, name: str, text: str) -> str:
     return path
 
 
+def named(spark, listing):
+    return spark.createDataFrame([(path,) for path, _ in listing], "file_path string")
+
+
 def _files():
     folder = tempfile.mkdtemp(prefix="invoice-csv-")
     standard = _write(folder, "FR-Invoice.csv", STANDARD + "\n"
@@ -41,7 +46,7 @@ def _files():
 
 def test_columns_bound_by_header_name(spark):
     _, listing = _files()
-    lines = read_listed_invoices(spark, listing)
+    lines = read_csv_objects(named(spark, listing))
     rows = {r.InvoiceNo: r for r in lines.collect()}
     assert len(lines.collect()) == 5
     assert rows["1006"].CustomerID == "13047" and rows["1006"].Country == "EIRE"
@@ -55,16 +60,13 @@ def test_columns_bound_by_header_name(spark):
 def test_missing_objects_are_skipped(spark):
     folder, listing = _files()
     gone = (os.path.join(folder, "deleted-Invoice.csv"), STANDARD)
-    lines = read_listed_invoices(spark, [*listing, gone])
-    assert lines.count() == 5
-    assert read_listed_invoices(spark, [gone]) is None
+    assert read_csv_objects(named(spark, [*listing, gone])).count() == 5
+    assert read_csv_objects(named(spark, [gone, (None, None)])).count() == 0
 
 
-def test_line_reader_uses_the_listing(spark):
+def test_line_reader_opens_the_named_objects(spark):
     _, listing = _files()
-    frame = spark.createDataFrame(listing, "file_path string, header string")
-    reader = csv_line_reader(frame)
-    lines = reader(spark, spark.createDataFrame([(listing[2][0],)], "path string"))
+    lines = csv_line_reader()(spark, spark.createDataFrame([(listing[2][0],)], "path string"))
     assert [(r.CustomerID, r.Country) for r in lines.collect()] == [("13047", "EIRE")]
     assert lines.where(F.col("InvoiceNo") == "1006").count() == 1
 
@@ -94,23 +96,34 @@ def test_stream_reads_notified_csv_objects(spark):
     schema = ("message_id long, publish_time timestamp_ntz, attributes struct<eventType:string, bucketId:string, "
               "objectId:string, objectGeneration:string, payloadFormat:string, notificationConfig:string>, data string")
     spark.createDataFrame(messages, schema).coalesce(1).write.parquet(inbox)
-    listed = spark.createDataFrame([("file:///" + p.lstrip("/"), h) for p, h in listing + [(gone, STANDARD)]],
-                                   "file_path string, header string")
-    query = start_window_sales(notice_stream(spark, inbox), csv_line_reader(listed), f"{run}/country",
+    query = start_window_sales(notice_stream(spark, inbox), csv_line_reader(), f"{run}/country",
                                f"{run}/customer", f"{run}/ck", {"availableNow": True}, scheme="file:///")
     query.awaitTermination()
     assert query.exception() is None
     got = summary_resum(read_summaries(spark, f"{run}/country", f"{run}/customer"))
-    expected = sink_totals(clean_lines(read_listed_invoices(spark, listing)))
+    expected = sink_totals(clean_lines(read_csv_objects(named(spark, listing))))
     assert got.count() > 0
     assert normalized(got.collect()) == normalized(expected.select(*got.columns).collect())
 
 
-def test_names_and_line_breaks_survive_the_read(spark):
+def test_any_name_is_read_and_line_breaks_in_quotes_are_removed(spark):
     folder = tempfile.mkdtemp(prefix="invoice-names-")
     text = STANDARD + '\n1,A,"two\nlines",1,2010-12-01 08:26:00,2.5,1.0,France\n'
     names = ["a b.csv", "copy [1].csv", "50%25 + x.csv", "ünï.csv"]
     paths = [_write(folder, name, text) for name in names]
-    rows = read_listed_invoices(spark, [(path, STANDARD) for path in paths]).collect()
+    rows = read_csv_objects(named(spark, [(path, STANDARD) for path in paths])).collect()
     assert sorted(r.file_path.rsplit("/", 1)[-1] for r in rows) == sorted(names)
-    assert {r.Description for r in rows} == {"two\nlines"}
+    assert {r.Description for r in rows} == {"twolines"}
+
+
+def test_large_objects_are_cut_between_records(spark):
+    record = 'x,"a ""b"",\n",12" RULER\r\n'
+    text = record * 50
+    for size in (1, 7, len(record), 400, 10_000):
+        pieces = list(whole_records(io.StringIO(text, newline=""), size))
+        assert "".join(pieces) == text and all(piece.endswith("RULER\r\n") for piece in pieces)
+    assert list(whole_records(io.StringIO('a\n"b\n', newline=""), 3)) == ["a\n", '"b\n']
+    folder = tempfile.mkdtemp(prefix="invoice-large-")
+    path = _write(folder, "large.csv", STANDARD + "\n" + "".join(f'{i},A,"{i}, {"wide " * 20}\n",1,,2.5,1.0,12" France\n' for i in range(60_000)))
+    lines = read_csv_objects(named(spark, [(path, None)]))
+    assert lines.agg(F.count("InvoiceNo"), F.countDistinct("Description"), F.min("Country"), F.max("Country")).first()[:] == (60_000, 60_000, '12" France', '12" France')

@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import json
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -34,6 +35,7 @@ ODD_TEXTS = {
     "gs://b/by_day/a+b %20 [1].csv": 'StockCode,InvoiceNo,Description\r\n7,1,"a, ""b""\r\nc"\r\n\r\n8,,\r\n9\r\n1,2,3,4,5\r\n',
     "gs://b/empty.csv": "",
     "gs://b/header.csv": "InvoiceNo,Date",
+    "gs://b/inch marks.csv": 'InvoiceNo,StockCode,Description\n1,A,12" RULER\n2,B,"7"" x 9"" TRAY"\n3,"C"x"y",5"\n4,D,"open, to\nthe end\n',
     "gs://b/quotes.csv": 'InvoiceNo,Date\n"""","\n"\n"",x\n,\n',
 }
 
@@ -45,10 +47,20 @@ def test_reads_odd_texts(spark):
     sizes = csv_read_verification(objects.selectExpr("file_path", "body", "3L as sent_lines")).collect()
     assert {r.file_path: (r.read_lines, r.short_lines, r.missing_lines) for r in sizes} == {
         "gs://b/by_day/a+b %20 [1].csv": (4, 1, -1), "gs://b/empty.csv": (0, 0, 3), "gs://b/header.csv": (0, 0, 3),
-        "gs://b/quotes.csv": (3, 0, 0), "gs://b/null.csv": (0, 0, 3),
+        "gs://b/inch marks.csv": 'InvoiceNo,StockCode,Description\n1,A,12" RULER\n2,B,"7"" x 9"" TRAY"\n3,"C"x"y",5"\n4,D,"open, to\nthe end\n',
+    "gs://b/quotes.csv": (3, 0, 0), "gs://b/inch marks.csv": (4, 0, -1), "gs://b/null.csv": (0, 0, 3),
     }
 
 
+def test_reads_any_text_as_python_does(spark):
+    pick = random.Random(5)
+    signs = ['"', '"', '"', ",", ",", "\n", "\r\n", "a", "b c", " ", "é", '""', ',"', '",']
+    texts = ["InvoiceNo,StockCode,Description\n" + "".join(pick.choices(signs, k=pick.randrange(30))) for _ in range(4000)]
+    objects = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "file_path string, body string")
+    expected = Counter(row for i, text in enumerate(texts) for row in plain_lines(str(i), text))
+    assert Counter(map(tuple, read_csv_texts(objects).collect())) == expected
+
+
 @pytest.fixture(scope="module")
 def objects(spark, small_dir):
     rows = tables.csv_objects(spark, small_dir).select("file_path", "body", "sent_lines").collect()

@@ -1,111 +1,81 @@
-"""Reading invoice CSV objects, with columns bound by header name.
+"""Reading invoice CSV objects from a bucket or folder.
 
-Spark's CSV reader binds columns by position.  Invoice files come in several
-header layouts (8 columns, 9 with ``Date``, and a few with ``CustomerID`` and
-``Country`` swapped), so files are grouped by their header line (known from
-the bucket listing) and each group is read with a schema in its own column
-order.  ``enforceSchema=false`` makes Spark check every file's header against
-that order, so a misfiled header fails the read instead of silently swapping
-fields.  The groups are then aligned by name.
-
-Every field is read as text, unchanged: edge spaces kept, doubled quotes
-understood, an empty field read as ``''``.  Spark's CSV reader returns an
-unquoted empty field and a field missing from a line cut short alike, so both
-read as ``''``; a column absent from a file's header (``Date`` in country
-files) is null.
+The objects' paths are rows of a table, and the tasks that hold these rows open the objects themselves, so neither
+names nor existence tests pass through Spark's driver.  An object is read in pieces that end with a record, which keeps
+memory small however large it is, and the pieces are parsed by all tasks (see :mod:`tillflow.sources.csv_texts`).
+Each object's own header names its columns, so their order may differ between objects.
 """
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillflow.schemas import RAW_LINE
-from tillflow.sources.sinks import path_exists
+from tillflow.sources.csv_texts import RECORD_PATTERN, bound_lines, csv_records
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-    "nullValue": "\\N",
-    "encoding": "UTF-8",
-}
-#: Signs that Hadoop would read as patterns in a path.
-_GLOB_SIGNS = re.compile(r"[\[\]{}*?\\]")
-#: Objects that one read names at most.
-PATHS_PER_READ = 1000
+#: Characters read at once.
+PIECE_CHARS = 4 << 20
+_RECORD = re.compile(RECORD_PATTERN)
+_WHOLE_RECORDS = re.compile(rf"(?:{RECORD_PATTERN}\n)*+")
 
-LINE_COLUMNS = [f.name for f in RAW_LINE.fields]
 
+def open_object(path: str) -> io.TextIOBase:
+    """The text of an object, whose name may hold any sign, opened with pyarrow (local, ``hdfs``, ``s3``, ``gs``)."""
+    scheme, remote, rest = path.partition("://")
+    if not remote or scheme == "file":
+        system, name = fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if remote else path
+    else:
+        host, _, rest = rest.partition("/")
+        system, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+        name = f"{root.rstrip('/')}/{rest}"
+    return io.TextIOWrapper(io.BufferedReader(system.open_input_file(name)), "utf-8", "replace", newline="")
 
-def read_invoice_csv(
-    spark: SparkSession,
-    paths: list[str],
-    header: str,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read CSV objects that share one header line, as raw invoice lines.
 
-    With ``multi_line`` quoted fields may hold line breaks, and each object is
-    read by one task; without it large objects are read in parts.
+def whole_records(text: io.TextIOBase, size: int = PIECE_CHARS) -> Iterator[str]:
+    """The text in pieces of about ``size`` characters, cut only where a record ends."""
+    rest = ""
+    while more := text.read(size):
+        rest += more
+        end = _WHOLE_RECORDS.match(rest).end()
+        if end:
+            yield rest[:end]
+            rest = rest[end:]
+    if rest:
+        yield rest
 
-    Columns missing from the layout (``Date`` in country files) are null;
-    ``file_path`` is the object each line came from.
-    """
-    names = header.split(",")
-    schema = StructType([StructField(n, StringType()) for n in names])
-    df = (
-        spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .csv([_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths])
-    )
-    present = set(names)
-    return df.select(
-        # Spark gives the path as a URI, in which only "+" stands for itself though decoding makes it a space.
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        *[
-            F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
-            for c in LINE_COLUMNS[1:]
-        ],
-    )
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_path", "header", "piece"]
+    for batch in batches:
+        for path in batch.column(0).to_pylist():
+            try:
+                text = open_object(path)
+            except FileNotFoundError:
+                continue
+            with text:
+                header = ""
+                for piece in whole_records(text):
+                    if not header:
+                        piece = piece.lstrip("\r\n")
+                        header = _RECORD.match(piece)[0]
+                        piece = piece[len(header) :]
+                        header = header.removesuffix("\r")
+                    yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in (path, header, piece)], names)
 
 
-def read_listed_invoices(
-    spark: SparkSession,
-    listing: Iterable[tuple[str, str | None]],
-    skip_missing: bool = True,
-    multi_line: bool = True,
-) -> DataFrame | None:
-    """Read the files of a listing given as ``(path, header)`` pairs, grouped by header.
+def read_csv_objects(paths: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Raw invoice lines of the CSV objects named in ``paths(file_path)``, each with the path it came from.
 
-    Files without a header line hold no lines and are skipped, as are paths
-    that no longer exist when ``skip_missing`` is set (an object deleted after
-    its notification).  Returns ``None`` when nothing is left to read.
+    Objects that no longer exist are skipped, and bytes that are no UTF-8 become U+FFFD.  ``tasks`` says how many tasks open
+    objects, by default as many as shuffles have partitions.
     """
-    groups: dict[str, list[str]] = {}
-    for path, header in listing:
-        if header is None:
-            continue
-        if skip_missing and not path_exists(spark, path):
-            continue
-        groups.setdefault(header, []).append(path)
-    parts = [
-        read_invoice_csv(spark, paths[start : start + PATHS_PER_READ], header, multi_line)
-        for header, paths in sorted(groups.items())
-        for start in range(0, len(paths), PATHS_PER_READ)
-    ]
-    if not parts:
-        return None
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    tasks = tasks or int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = paths.where(F.col("file_path").isNotNull()).select("file_path").repartition(tasks, "file_path")
+    pieces = dealt.mapInArrow(_pieces, "file_path string, header string, piece string")
+    return bound_lines(pieces.select("file_path", "header", csv_records(F.col("piece")).alias("records")))
