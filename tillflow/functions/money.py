@@ -7,13 +7,15 @@ the double instead (``2.675`` is stored as 2.67499999..., yet both give 2.68),
 so the rounding is built here from plain double arithmetic, which stays inside
 whole-stage code generation.
 
-Sums of cent values are taken as ``decimal(38,2)``: exact, and independent of
-the order in which partitions are combined.
+Sums of cent values are exact, and so independent of the order in which partitions
+are combined.  Amounts too large for that are summed beside them as doubles, so that a
+single absurd price neither stops a job nor changes another total.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,24 +60,53 @@ def round_cents(x: Column, places: int = 2) -> Column:
 
 #: From here on doubles are whole numbers more than a cent apart, and are summed as doubles.
 EXACT_BELOW = 1e17
+#: Below this, a double times 100 is exact enough to be counted in whole cents.
+COUNTED_BELOW = float(2**46)
+#: Stored totals may carry noise below a cent, which counts until the last rounding.
+NOISY = DecimalType(38, 10)
+_LOW_BITS = 20
 
 
-def to_cents(x: Column) -> Column:
-    """A double already rounded to cents, as an exact ``decimal(38,2)``; null if it is too large for that."""
-    return F.when(F.abs(x) < EXACT_BELOW, x).cast(CENTS)
+def to_cents(x: Column, kind: DecimalType = CENTS) -> Column:
+    """A double as an exact decimal, of cents by default; null if it is too large for that."""
+    return F.when(F.abs(x) < EXACT_BELOW, x).cast(kind)
+
+
+def _large_sum(x: Column) -> Column:
+    return F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
 
 
 def cents_parts(x: Column) -> tuple[Column, Column]:
-    """Sums of the amounts below ``EXACT_BELOW`` (exact) and of the larger ones; both can be summed further."""
-    return F.sum(to_cents(x)), F.sum(F.when(F.abs(x) >= EXACT_BELOW, x))
+    """Sums of the cent-rounded amounts below ``EXACT_BELOW`` (exact) and of the larger ones; both can be summed further.
+
+    Nearly all amounts are counted in whole cents.  The low and the high bits of these numbers are summed apart, so that
+    neither sum outgrows 64 bits; this takes a tenth of the time of decimal sums.
+    """
+    size = F.abs(x)
+    cents = F.when(size < COUNTED_BELOW, F.rint(x * 100).cast("bigint"))
+    high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
+    counted = (high.cast("decimal(22,0)") * F.lit(1 << _LOW_BITS) + low) * F.lit(Decimal("0.01"))
+    others = F.sum(F.when((size >= COUNTED_BELOW) & (size < EXACT_BELOW), x).cast(CENTS))
+    counted = counted.cast(CENTS)
+    return F.coalesce(counted + others, counted, others).cast(CENTS), _large_sum(x)
+
+
+def noisy_parts(x: Column) -> tuple[Column, Column]:
+    """As ``cents_parts``, for stored totals that may carry noise below a cent."""
+    return F.sum(to_cents(x, NOISY)), _large_sum(x)
 
 
 def joined_cents(exact: Column, large: Column) -> Column:
-    """One total from both sums of ``cents_parts``."""
-    exact = exact.cast("double")
+    """One total, rounded to cents, from both sums of ``cents_parts`` or ``noisy_parts``."""
+    exact = F.round(exact, 2).cast("double")
     return F.coalesce(exact + large, exact, large)
 
 
 def cents_sum(x: Column) -> Column:
     """Sum of cent-rounded doubles: exact for all amounts below ``EXACT_BELOW``, to which larger ones are added."""
     return joined_cents(*cents_parts(x))
+
+
+def noisy_sum(x: Column) -> Column:
+    """Sum of stored totals, rounded to cents once at the end."""
+    return joined_cents(*noisy_parts(x))
