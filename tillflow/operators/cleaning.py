@@ -34,12 +34,14 @@ from tillflow.functions.parsing import (
     parse_strict_time,
     text_or_empty,
 )
+from tillflow.schemas import CLEAN_LINE
 
 RAW_COLUMNS = [
     "file_path", "InvoiceNo", "StockCode", "Description", "Quantity",
     "InvoiceDate", "UnitPrice", "CustomerID", "Country",
 ]
 CSV_COLUMNS = RAW_COLUMNS[1:]
+CLEAN_COLUMNS = [field.name for field in CLEAN_LINE.fields if field.name != "Sales"]
 REASONS = [
     "bad_quantity", "negative_quantity", "bad_price", "non_positive_price",
     "missing_customer", "bad_timestamp", "bad_customer",
@@ -112,6 +114,21 @@ def clean_lines(lines: DataFrame, parse_time: Callable[[str], Column] = parse_st
     )
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed once, with ``outcome`` ``accepted`` or ``rejected``.
+
+    An accepted line has the columns of :func:`clean_lines`.  A rejected one has those of
+    :func:`rejected_lines` in the struct ``rejected``, and the others are null.
+    """
+    good = F.col("reason").isNull()
+    typed = validate(lines).select(
+        F.when(good, "accepted").otherwise("rejected").alias("outcome"),
+        *(F.when(good, column).alias(name) for name, column in zip(CLEAN_COLUMNS, _typed_projection())),
+        F.when(~good, F.struct(*RAW_COLUMNS, "reason")).alias("rejected"),
+    )
+    return typed.select("outcome", *CLEAN_COLUMNS, line_sales_value().alias("Sales"), "rejected")
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line typed without dropping any: null where a field does not parse."""
     return validate(lines).select(*_typed_projection())
