@@ -11,6 +11,7 @@ smallest distance.  Equal vectors are searched once: of their ids only the small
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.columns import read
 
-#: Distinct vectors that centroids are fitted on at most.
-SAMPLE = 20_000
-#: Vectors aimed at in a list, and most lists.
-LIST, MOST_LISTS = 400, 1000
+#: Distinct vectors that centroids are fitted on: this many, or ``PER_LIST`` for each list if that is more.
+SAMPLE, PER_LIST = 20_000, 10
+#: Vectors aimed at in a list.
+LIST = 400
 #: Rows of vectors, or of queries, compared in one task.
 BLOCK = 5000
 #: A vector is written to each list within this ratio of its nearest centroid's distance, up to ``COPIES``.
@@ -33,6 +34,15 @@ BORDER, COPIES = 1.05, 4
 REACH = 1.15
 
 
+def list_count(vectors: int) -> int:
+    """Number of lists: one for ``LIST`` vectors, but from 2.5 million vectors on only four times their root.
+
+    So the centroids, which each worker keeps in memory, stay few, while neither their number nor the lists' length
+    grows in proportion to the vectors.
+    """
+    return max(1, min(vectors // LIST, 4 * math.isqrt(vectors)))
+
+
 def balanced_centroids(vectors: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
     """Centroids of ``lists`` equal parts, cut in two again and again at the median between two centres."""
     rng = np.random.default_rng(seed)
@@ -65,7 +75,8 @@ class CentroidGraph:
     @classmethod
     def build(cls, centroids: np.ndarray, near: int = 12, far: int = 4, seed: int = 0) -> CentroidGraph:
         n, squares = len(centroids), (centroids**2).sum(axis=1)
-        closest = np.argsort(squares[:, None] - 2 * centroids @ centroids.T + squares, axis=1)[:, : near + 1]
+        blocks = [slice(start, start + 1000) for start in range(0, n, 1000)]
+        closest = np.vstack([np.argsort(squares - 2 * centroids[rows] @ centroids.T, axis=1)[:, : near + 1] for rows in blocks])
         ring = (np.arange(n)[:, None] + 1) % n  # one cycle through all of them
         return cls(centroids, np.hstack([closest, ring, np.random.default_rng(seed).integers(0, n, (n, far))]))
 
@@ -142,7 +153,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
     Both tables hold ``vec_id`` and ``embedding``.  A query's own id is left out; ties go to the
     smaller id.  Vectors that are null, zero, or hold null or non-finite components take no part,
     and neither do rows without an id.  If vectors differ in length, missing components count as
-    zero.  The centroids are fitted on up to ``SAMPLE`` vectors; every vector is indexed.
+    zero.  The centroids are fitted on a sample that grows with the root of their number at most; every vector is indexed.
     """
     classes = _distinct_vectors(vectors, k).checkpoint()
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
@@ -153,8 +164,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
         empty = "query_id long, rank int, vec_id long, score double"
         return vectors.sparkSession.createDataFrame([], empty)
     width = max(width, queries.agg(F.max(F.size("embedding"))).first()[0] or 0)
-    lists = min(max(1, count // LIST), MOST_LISTS)
-    sample = classes.select("vector", "class").orderBy(F.xxhash64("class"), "class").limit(SAMPLE).select("vector").toArrow()
+    lists = list_count(count)
+    sample = classes.select("vector", "class").orderBy(F.xxhash64("class"), "class").limit(max(SAMPLE, PER_LIST * lists)).select("vector").toArrow()
     graph = CentroidGraph.build(balanced_centroids(_lengthened(_matrix(sample["vector"], width), longest), lists))
 
     def to_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +224,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
 
     key = ["list", "b", "q"]
     met = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, found array<struct<minus:double,vec_id:long>>")
-    # A query has at most k + 1 results from each of its lists.
-    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1)
+    # A vector lies in at most COPIES lists, so the first k + 1 different ones are among these.  Dropping repeats compares
+    # each with each, so it comes last.
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, (k + 1) * COPIES)
+    merged = F.slice(F.array_distinct(nearest), 1, k + 1)
     results = met.groupBy("query").agg(merged.alias("found"))
     answered = wanted.join(results, wanted["class"] == results["query"]).select("vector", "found")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
