@@ -28,6 +28,8 @@ SAMPLE, PER_LIST = 20_000, 10
 LIST = 400
 #: Rows of vectors, or of queries, compared in one task.
 BLOCK = 5000
+#: Queries whose scores are held at once.
+ROWS = 256
 #: A vector is written to each list within this ratio of its nearest centroid's distance, up to ``COPIES``.
 BORDER, COPIES = 1.05, 4
 #: A query reads each list within this ratio.
@@ -147,6 +149,34 @@ def _distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
     return grouped.withColumn("class", F.element_at("ids", 1))
 
 
+FOUND = pa.list_(pa.struct([("minus", pa.float64()), ("vec_id", pa.int64())]))
+
+
+def best_in_block(points: np.ndarray, ids: pa.ListArray, asked: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    """``(query, found)``: for each vector of ``asked`` the ``k + 1`` ids in ``points`` with the largest products, ties by id."""
+    if not len(points) or not len(asked):
+        return pa.table({"query": pa.array([], pa.int64()), "found": pa.array([], FOUND)})
+    first, flat = ids.offsets.to_numpy() - ids.offsets[0].as_py(), ids.flatten().to_numpy()
+    parts = []
+    for start in range(0, len(asked), ROWS):
+        scores = asked[start : start + ROWS] @ points.T
+        least = np.partition(scores, max(0, len(points) - k - 1), axis=1)[:, max(0, len(points) - k - 1)]
+        # A little below the last one, since the products are not yet rounded as the final ones are.
+        row, at = np.nonzero(scores >= (least - 1e-12 * np.abs(scores).max(axis=1))[:, None])
+        exact = (points[at] * asked[start + row]).sum(axis=1)
+        copies = np.diff(first)[at]
+        row, exact = np.repeat(row + start, copies), np.repeat(exact, copies)
+        found = flat[np.repeat(first[at] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())]
+        order = np.lexsort([found, -exact, row])
+        row = row[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) <= k
+        parts.append((row[kept], -exact[order][kept], found[order][kept]))
+    row, minus, found = (np.concatenate(part) for part in zip(*parts))
+    offsets = np.searchsorted(row, np.arange(len(asked) + 1)).astype(np.int32)
+    pairs = pa.StructArray.from_arrays([pa.array(minus), pa.array(found)], ["minus", "vec_id"])
+    return pa.table({"query": pa.array(queries, pa.int64()), "found": pa.ListArray.from_arrays(offsets, pairs)})
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float = REACH) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors with the largest inner product for each query.
 
@@ -173,8 +203,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
             for start in range(0, len(whole), 500):
                 batch = whole.slice(start, 500)
                 points = _lengthened(_matrix(batch.column("vector"), width), longest)
-                chosen = [near[:COPIES] for near, _ in graph.within(points, BORDER)]
-                yield batch.append_column("lists", pa.array([x.tolist() for x in chosen], pa.list_(pa.int32())))
+                found, distance = (x[:, :COPIES] for x in graph.search(points, 2 * COPIES))
+                close = distance <= BORDER * distance[:, :1] + 1e-9
+                yield batch.append_column("lists", pa.array([x[y].tolist() for x, y in zip(found, close)], pa.list_(pa.int32())))
 
     posted = classes.mapInArrow(to_lists, "vector array<double>, ids array<long>, class long, lists array<int>")
     posted = posted.withColumn("list", F.explode("lists")).drop("lists").checkpoint()
@@ -207,20 +238,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reac
     right = sent.join(F.broadcast(sizes), "list").select("list", every("blocks").alias("b"), block("query", "query_blocks").alias("q"), "vector", "query")
 
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[int, list[dict]]] = []
-        if len(vectors) and len(queries):
-            points, ids = _matrix(vectors["vector"].combine_chunks(), width), vectors["ids"].to_pylist()
-            asked = _matrix(queries["vector"].combine_chunks(), width)
-            for query, vector in zip(queries["query"].to_pylist(), asked):
-                scores = points @ vector
-                best = np.argpartition(-scores, k)[: k + 1] if len(scores) > k + 1 else np.arange(len(scores))
-                best = np.flatnonzero(scores >= scores[best].min())
-                exact = (points[best] * vector).sum(axis=1)
-                ranked = sorted((-score, i) for score, at in zip(exact.tolist(), best) for i in ids[at])
-                out.append((query, [{"minus": score, "vec_id": i} for score, i in ranked[: k + 1]]))
-        query, found = zip(*out) if out else ((), ())
-        kind = pa.list_(pa.struct([("minus", pa.float64()), ("vec_id", pa.int64())]))
-        return pa.table({"query": pa.array(query, pa.int64()), "found": pa.array(found, kind)})
+        points, asked = (_matrix(table["vector"].combine_chunks(), width) for table in (vectors, queries))
+        return best_in_block(points, vectors["ids"].combine_chunks(), asked, queries["query"].to_numpy(), k)
 
     key = ["list", "b", "q"]
     met = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, found array<struct<minus:double,vec_id:long>>")
