@@ -7,12 +7,13 @@ import datetime as dt
 import io
 import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tillflow.functions.parsing import parse_split_time
-from tillflow.operators.cleaning import clean_lines
+from tillflow.operators.cleaning import CSV_COLUMNS, clean_lines
 from tillflow.plans import jobs, reports
 from tillflow.sources import tables
 from tillflow.sources.csv_texts import LINE_COLUMNS, csv_read_verification, read_csv_texts
@@ -99,3 +100,30 @@ def test_folder_stream_totals_the_announced_country_files(spark, small_dir, obje
             expected[key] += line.Sales
     got = {(r.sink, r.start_date_time, r.key): r.total_sales for r in runs.csv_folder_sales_stream(spark, small_dir).collect()}
     assert got and got == {key: pytest.approx(value) for key, value in expected.items()}
+
+
+def plain_time(text: str | None) -> dt.datetime | None:
+    for pattern, layout in ((r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"), (r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d\d", "%m/%d/%Y %H:%M")):
+        if re.fullmatch(pattern, text or ""):
+            try:
+                return dt.datetime.strptime(text, layout)
+            except ValueError:
+                pass
+    return None
+
+
+def test_exports_merge_to_each_line_once(spark, small_dir, objects):
+    counts: dict[tuple, Counter] = defaultdict(Counter)
+    for o in objects:
+        found = re.fullmatch(r"gs://[^/]+/by_(day|country)/([^/]+)/[^/]*-Invoice\.csv", o.file_path)
+        if not found:
+            continue
+        header, *records = plain_records(o.body) or [[]]
+        for record in records:
+            if len(record) >= len(header):
+                row = dict(zip(header, record))
+                row["InvoiceDate"] = plain_time(row.get("InvoiceDate"))
+                counts[(found[2], *(row.get(name) for name in CSV_COLUMNS))][found[1]] += 1
+    expected = {(*key, n["day"], n["country"], max(n.values())) for key, n in counts.items()}
+    rows = [tuple(row) for row in jobs.partner_export_merge(spark, small_dir).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected

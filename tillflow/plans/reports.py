@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import approx, cleaning, files, notifications, purchases, reports, segments, sinks, splitting, windows
+from tillflow.operators import approx, cleaning, files, loyalty, notifications, purchases, reports, segments, sinks, splitting, windows
 from tillflow.operators.keystats import key_stats as _key_stats
 from tillflow.operators.notifications import CSV_SUFFIX
 from tillflow.sources import csv_texts, tables
@@ -279,3 +279,17 @@ def returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_read_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = tables.csv_objects(spark, data_dir).where(F.col("file_path").endswith(CSV_SUFFIX))
     return csv_texts.csv_read_verification(objects)
+
+
+# What customers will do and want next.
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.customer_country_history(_lines(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.product_recommendations(_lines(spark, data_dir))
+
+
+def customer_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.customer_return_prediction(_lines(spark, data_dir))
