@@ -6,7 +6,7 @@ every slot to the released block that is due first meets all deadlines, so at an
 is less than one block away from its target share.
 
 Weights are whole parts, so the schedule repeats.  One period is worked out per set of sources that
-still have text, and every block finds its slot from it.  With equal weights the sources take turns, so
+still have text, and every block finds its slot from it.  Without weights the sources take turns, so
 a block's slot follows from its number and its source's rank, however many sources there are.
 """
 
@@ -23,6 +23,8 @@ from tillflow.llm.columns import read
 
 #: Parts into which the targets are rounded at least, and parts that the smallest target has at least.
 PARTS, LEAST = 1000, 20
+#: Sources with a target of their own; smaller ones share one.  No target is under this part of the largest.
+TARGETS, SMALLEST = 50, 0.01
 #: Documents, on average, that are numbered in one group.
 GROUP = 20_000
 OTHER = "\x00other"
@@ -98,6 +100,19 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[Stretch]
     return out
 
 
+def damped_weights(docs: DataFrame) -> dict[str, float]:
+    """Target weights that grow with the root of each source's text, so that small sources are read more often than their size says.
+
+    The ``TARGETS`` largest sources have a weight each, ``SMALLEST`` times the largest one at least.  All others,
+    and documents without a source, share the sum of theirs; within it they come in random order, so each keeps its share.
+    """
+    sizes = docs.groupBy("source").agg(F.sqrt(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).alias("weight")).checkpoint()
+    top = {row.source: row.weight for row in sizes.where("source is not null").orderBy(F.desc("weight"), "source").limit(TARGETS).collect()}
+    rest = sizes.where(F.col("source").isNull() | ~F.col("source").isin(*top)).agg(F.sum("weight")).first()[0]
+    least = SMALLEST * max([*top.values(), rest or 0.0])
+    return {name: max(weight, least) for name, weight in (top | ({OTHER: rest} if rest else {})).items()}
+
+
 def _in_turn(sums: DataFrame, groups: int, block_chars: int) -> tuple[DataFrame, DataFrame]:
     """``(source, rank)``, most blocks first, and the stretches ``(first, last, start, sources)`` of equal turns.
 
@@ -139,7 +154,7 @@ def _placed(docs: DataFrame, chars: Column, weights: dict[str, float] | None, bl
     numbered = rows.withColumn("inside", F.coalesce(inside, F.lit(0))).join(offsets, ["source", "part"])
     blocks = numbered.withColumn("block", F.floor((F.col("before") + F.col("inside")) / block_chars))
     if weights:
-        weights = weights | {OTHER: math.fsum(weights.values()) / len(weights)}
+        weights = {OTHER: math.fsum(weights.values()) / len(weights)} | weights
         totals = {row.source: row.chars for row in sums.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
         plan = schedule({s: -(-n // block_chars) for s, n in totals.items()}, weights)
         kind = "source string, first long, last long, start long, period long, offsets array<int>"
@@ -167,16 +182,13 @@ def mix_slots(docs: DataFrame, weights: dict[str, float] | None = None, block_ch
     return _placed(thin, F.col("n"), weights, block_chars).select("doc.doc_id", "doc.source", "block", "slot", "place")
 
 
-def with_turns(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 100_000) -> DataFrame:
-    """``docs`` in mixed order, with the ``slot`` and ``place`` of ``mix_slots``, by which readers can restore it."""
-    return _placed(docs, F.length("text"), weights, block_chars).orderBy("slot", "place").select("doc.*", "slot", "place")
-
-
 def mix_documents(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 100_000) -> DataFrame:
     """All rows and columns of ``docs`` in the order of ``mix_slots``, so that files written from it are mixed."""
-    return _placed(docs, F.length("text"), weights, block_chars).orderBy("slot", "place").select("doc.*")
+    placed = _placed(docs, F.length("text"), weights, block_chars)
+    return placed.orderBy("slot", "place").select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in a mix with equal shares of all sources."""
-    return mix_slots(read(spark, data_dir, "documents"))
+    """The place of every document in a mix whose targets grow with the root of each source's text."""
+    docs = read(spark, data_dir, "documents")
+    return mix_slots(docs, damped_weights(docs))

@@ -58,15 +58,16 @@ def _signed(value: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` with the 64 bits as a signed long, for every row of ``docs(doc_id, text)``."""
+    """``(doc_id, content, fingerprint)`` for every row of ``docs(doc_id, text)``: ``content`` is a hash of
+    the text, and the fingerprint's 64 bits are a signed long."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(x.as_py(), words_per_shingle) for x in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.fromiter((fingerprint(x.as_py(), words_per_shingle) for x in batch.column(2)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "content", "fingerprint"])
 
-    whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return whole.mapInArrow(run, "doc_id long, fingerprint long")
+    whole = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), F.col("text").cast("binary"))
+    return whole.mapInArrow(run, "doc_id long, content long, fingerprint long")
 
 
 def _stars(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
@@ -125,6 +126,15 @@ def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
     return members.repartition(*block).sortWithinPartitions(*block, "fingerprint").mapInArrow(run, "a long, b long")
 
 
+def _groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``(fingerprint, root, component_id)`` for every distinct fingerprint: its group, and the smallest id in it."""
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    roots = connected_components(links(classes.select("fingerprint"), radius)).checkpoint()
+    merged = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    merged = merged.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
+    return merged.join(merged.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -134,27 +144,25 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, radius: i
     its component is the smallest id of its group, or null if none has one.  Other columns are ignored.
     """
     prints = fingerprints(docs, words_per_shingle).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(links(classes.select("fingerprint"), radius)).checkpoint()
-    linked = roots.withColumnRenamed("node", "fingerprint").join(classes, "fingerprint")
-    least = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    merged = roots.join(least, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    known = classes.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least").alias("component_id"))
-    return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document with the smallest id stays.
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays.
 
-    All columns are kept.  Of rows that repeat an id one stays.  Rows without an id are not
-    compared with others; of those with equal text one stays.
+    Every row is judged by its own text, so rows that share an id but not their text are no copies, and rows
+    without an id are compared like all others; such a row stays only if its whole group has no id.
+    All columns are kept.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, radius)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
-    rows = docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id") == F.col("dropped_id"), "left_anti")
-    content = F.xxhash64("doc.text")
-    same = Window.partitionBy("doc.doc_id", F.when(F.col("doc.doc_id").isNull(), content)).orderBy(content)
-    return rows.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("doc.*")
+    prints = fingerprints(docs, words_per_shingle).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    first = prints.join(_groups(prints, radius).select("fingerprint", "root"), "fingerprint").groupBy("root").agg(F.min(order).alias("first"))
+    stays = first.select(F.col("first.doc_id").alias("id"), F.col("first.content").alias("content"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
+    # Rows with equal id and text are thinned out before they are shuffled, so that none of these groups is large.
+    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "content").orderBy("id"))).where("copy = 1")
+    same = once["id"].eqNullSafe(stays["id"]) & (once["content"] == stays["content"])
+    return once.join(stays, same, "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

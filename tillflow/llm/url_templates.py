@@ -8,6 +8,9 @@ of bad pages among its labelled ones, smoothed towards the share of its host.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,6 @@ from tillflow.llm.columns import read
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Levels of the tree; what lies deeper shares one last level.
-LEVELS = 4
 #: Segments that are variable by their form: numbers, or long codes that hold digits, with or without an ending.
 VARIABLE = r"^([0-9]+|(?=.*[0-9])[0-9A-Za-z_-]{8,})(\.[A-Za-z]{1,5})?$"
 #: Names that a segment may take before the rarer ones count as variable.
@@ -42,23 +43,32 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def _first_template(path: Column) -> Column:
-    """Path segments, variable ones as ``*``, with everything below the last level as one."""
+    """Path segments, variable ones as ``*``."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    marked = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
-    return F.when(F.size(marked) <= LEVELS, marked).otherwise(F.concat(F.slice(marked, 1, LEVELS - 1), F.array(F.lit("**"))))
+    return F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
 
 
 def judged_templates(pages: DataFrame) -> DataFrame:
     """``(host, leaf, template, bad_share)`` from ``pages(host, leaf, bad)``; ``bad`` is null for unlabelled pages.
 
     ``leaf`` is the path's first template.  Pages are summed per leaf at once, so later steps
-    handle templates only.
+    handle templates only.  The tree is walked down level by level for as long as some branch has several leaves;
+    a branch with one leaf left is a template.
     """
     tree = pages.groupBy("host", "leaf").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     ).withColumn("template", F.col("leaf"))
-    for level in range(1, LEVELS + 1):
-        tree = tree.checkpoint()
+    tree, done = tree.checkpoint(), []
+    for level in itertools.count(1):
+        above = F.slice("template", 1, level - 1)
+        branches = tree.withColumn("branch", above).where(F.size("template") >= level)
+        forked = branches.groupBy("host", "branch").agg(F.count("*").alias("leaves")).where("leaves > 1")
+        joined = tree.withColumn("branch", above).join(forked, ["host", "branch"], "left").checkpoint()
+        open_ended = F.col("leaves").isNotNull() & (F.size("template") >= level)
+        done.append(joined.where(~open_ended).select(*tree.columns))
+        tree = joined.where(open_ended).select(*tree.columns)
+        if tree.isEmpty():
+            break
         segment = F.get("template", F.lit(level - 1))
         masked = F.transform("template", lambda s, i: F.when(i == level - 1, "*").otherwise(s))
         split = tree.withColumn("segment", segment).withColumn("masked", masked).withColumn("above", F.slice("template", 1, level - 1))
@@ -73,8 +83,8 @@ def judged_templates(pages: DataFrame) -> DataFrame:
         alike = alike.select("host", "masked", "segment", F.lit(True).alias("alike"))
         joined = split.join(rare, ["host", "above", "segment"], "left").join(alike, ["host", "masked", "segment"], "left")
         merged = F.col("segment").isNotNull() & (F.col("rare").isNotNull() | F.col("alike").isNotNull())
-        tree = joined.select("host", "leaf", F.when(merged, F.col("masked")).otherwise(F.col("template")).alias("template"), "pages", "labelled", "bad")
-    tree = tree.checkpoint()
+        tree = joined.select("host", "leaf", "pages", "labelled", "bad", F.when(merged, F.col("masked")).otherwise(F.col("template")).alias("template")).checkpoint()
+    tree = functools.reduce(DataFrame.unionByName, done).checkpoint()
     everywhere = tree.agg(((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("share")).first().share or 0.5
     smoothed = lambda prior: (F.sum("bad") + PRIOR * prior) / (F.sum("labelled") + PRIOR)
     hosts = tree.groupBy("host").agg(smoothed(F.lit(everywhere)).alias("host_share"))
