@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.columns import read
-from tillflow.llm.mixing import mix_documents, with_turns
+from tillflow.llm.mixing import damped_weights, mix_documents
 from tillflow.llm.quality_classifier import fit_quality_model, graded_examples, keep_good
 from tillflow.llm.secret_scan import redact_secrets
 from tillflow.llm.sentencepiece_codec import encode_documents, read_model
@@ -36,16 +36,18 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in an order that gives every source an equal share of the text at any point."""
-    return mix_documents(docs)
+    """Documents in an order in which every source keeps its target share, which grows with the root of its text."""
+    return mix_documents(docs, damped_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the token ids of their text in place of the text, in mixed order.
+    """Documents with the token ids of their text in place of the text.
 
-    Parquet files are not read in the order they were written in; sorting by ``slot`` and ``place`` restores it.
+    ``docs`` are the mixed documents as read from their files.  Spark does not read files in the order they were
+    written in; sorting by ``mixed_file`` and ``mixed_row`` restores it.
     """
-    return encode_documents(with_turns(docs), read_model()).drop("text")
+    placed = docs.select("*", F.col("_metadata.file_name").alias("mixed_file"), F.col("_metadata.row_index").alias("mixed_row"))
+    return encode_documents(placed, read_model()).drop("text")
 
 
 STAGES = [
