@@ -161,6 +161,49 @@ def test_equally_common_words_are_told_apart_by_their_context(spark, monkeypatch
     assert sum(score[i] > score[i + 200] + 0.5 for i in range(200)) >= 190
 
 
+def _small_attention():
+    rng, bounds = np.random.default_rng(0), np.array([0, 2, 5, 9])
+    model = attention.new_model(rng.integers(0, 9, (4, 3)).astype(float), rng.normal(size=9))
+    model = {name: value.astype(np.float64) + rng.normal(0, 0.1, value.shape) for name, value in model.items()}
+    lengths = np.array([1, 40, 70])
+    tokens = rng.integers(0, 9, lengths.sum())
+    return model, bounds, tokens, lengths, *attention.windows(tokens, lengths, 9)
+
+
+def test_chances_equal_those_worked_out_token_by_token():
+    model, bounds, tokens, lengths, windows, owner = _small_attention()
+    group = np.searchsorted(bounds, np.arange(10), side="right") - 1
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    expected, begin = [], 0
+    for length in lengths:
+        text, begin, total = tokens[begin : begin + length], begin + length, 0.0
+        for i, token in enumerate(text):
+            start = i - i % attention.BLOCK - attention.CONTEXT - 1  # first place that the window holds
+            seen = np.array([text[j] if j >= 0 else 9 for j in range(start, i)])
+            vectors = model["embedding"][seen]
+            weights = softmax(vectors @ model["key"] @ (vectors[-1] @ model["query"]) + model["back"][: len(seen)][::-1])
+            mixed = weights @ vectors @ model["value"] + vectors[-1] @ model["last"]
+            inner = slice(bounds[group[token]], bounds[group[token] + 1])
+            total += np.log(softmax(mixed @ model["out"] + model["before"][group[seen[-1]]])[group[token]])
+            total += np.log(softmax(model["token"][inner] @ mixed + model["share"][inner])[token - inner.start])
+        expected.append(total)
+    assert np.allclose(np.bincount(owner, attention.log_chances(model, bounds, windows, 2)), expected)
+
+
+def test_gradients_equal_measured_slopes():
+    model, bounds, tokens, _, windows, _ = _small_attention()
+    rng, loss = np.random.default_rng(1), lambda: -attention.log_chances(model, bounds, windows).sum() / len(tokens)
+    for name, slopes in attention.gradients(model, bounds, windows).items():
+        for _ in range(5):
+            place = tuple(rng.integers(0, model[name].shape))
+            value = model[name][place]
+            model[name][place] = value + 1e-5
+            above = loss()
+            model[name][place] = value - 1e-5
+            measured, model[name][place] = (above - loss()) / 2e-5, value
+            assert math.isclose(slopes[place], measured, rel_tol=1e-3, abs_tol=1e-6), name
+
+
 def test_every_token_is_learned_from_once(spark):
     texts, model = [" ".join(f"word{i}" for i in range(3000)), "one two", "", None], sentencepiece_codec.read_model()
     codec = sentencepiece_codec.codec(model).model
