@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.parsing import parse_strict_time
 from tillflow.operators.cleaning import CSV_COLUMNS, TYPED_LINES_SQL, clean_lines
 from tillflow.operators.notifications import CSV_SUFFIX
+from tillflow.session import checkpoint_root
 
 # Object names of day files: by_day/STORE/yyyy-MM-dd-Invoice.csv
 DAY_FILE_PATTERN = r"^by_day/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})-Invoice\.csv$"
@@ -115,8 +116,8 @@ def late_lines(files: DataFrame, lines: DataFrame, delay: str = "1 day", width_s
     minus ``delay``; a line is late if its window ends at or before it.
 
     Lines are read once and reduced to one row per (file, window) holding
-    the line count and the newest time; everything after that works on
-    those rows and on per-file rows.  The running maximum over batches is
+    the line count and the newest time; these rows are checkpointed, and
+    everything after that works on them and on per-file rows.  The running maximum over batches is
     taken in two levels so that no task holds every batch: per creation day
     (a window over days, whose number is bounded by the calendar, not by the
     data), then within each day.
@@ -125,10 +126,12 @@ def late_lines(files: DataFrame, lines: DataFrame, delay: str = "1 day", width_s
     window_end = F.timestamp_seconds(
         (F.floor(F.unix_seconds("InvoiceDate") / F.lit(width_seconds)) + F.lit(1)) * F.lit(width_seconds)
     )
+    checkpoint_root(lines.sparkSession)
     per_window = (
         clean_lines(lines)
         .groupBy("file_path", window_end.alias("_end"))
         .agg(F.count(F.lit(1)).alias("_n"), F.max("InvoiceDate").alias("_newest"))
+        .checkpoint()
     )
     per_file = per_window.groupBy("file_path").agg(F.max("_newest").alias("_newest"))
     batches = (

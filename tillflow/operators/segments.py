@@ -10,6 +10,9 @@ The forecast is a seasonal average: each of the seven days after the last
 invoice day is forecast as the mean sales of the same weekday over the four
 preceding weeks, a day without sales counting as zero.  Only the last 28
 days are aggregated, per country and weekday.
+
+Both read the lines once: the rows per customer, and per country and day,
+are checkpointed before their bounds are worked out.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import to_cents
+from tillflow.functions.money import cents_parts, joined_cents
 from tillflow.operators.cleaning import clean_lines
 from tillflow.operators.reports import customer_recency_frequency
+from tillflow.session import checkpoint_root
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 SEASON_WEEKS = 4
@@ -61,7 +65,8 @@ def customer_segments(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     last invoice day in the data (0 for a purchase on that day); a more
     recent purchase scores higher.
     """
-    rfm = customer_recency_frequency(lines).withColumn("_last_day", F.to_date("last_purchase"))
+    checkpoint_root(lines.sparkSession)
+    rfm = customer_recency_frequency(lines).withColumn("_last_day", F.to_date("last_purchase")).checkpoint()
     bounds = rfm.agg(
         F.max("_last_day").alias("last_day"),
         F.percentile_approx(F.unix_date("_last_day"), QUINTILES, accuracy).alias("r_cuts"),
@@ -99,10 +104,13 @@ def daily_country_sales_forecast(
     in cents; ``history_days`` is the number of those weekdays that had sales.
     Every country with valid lines gets every forecast day.
     """
+    checkpoint_root(lines.sparkSession)
+    exact, large = cents_parts(F.col("Sales"))
     daily = (
         clean_lines(lines)
         .groupBy(F.to_date("InvoiceDate").alias("day"), F.col("Country").alias("country"))
-        .agg(F.sum(to_cents(F.col("Sales"))).alias("_cents"))
+        .agg(exact.alias("_exact"), large.alias("_large"))
+        .checkpoint()
     )
     last = daily.agg(F.max("day").alias("last_day")).first()
     last_day = last["last_day"] if last is not None else None
@@ -114,7 +122,7 @@ def daily_country_sales_forecast(
     end = F.lit(last_day)
     recent = daily.where(F.col("day") > F.date_sub(end, 7 * weeks))
     per_weekday = recent.groupBy("country", F.dayofweek("day").alias("_dow")).agg(
-        (F.sum("_cents") / F.lit(weeks)).alias("_mean"),
+        joined_cents(F.sum("_exact") / F.lit(weeks), F.sum("_large") / F.lit(weeks)).alias("_mean"),
         F.count(F.lit(1)).alias("history_days"),
     )
     horizon_days = daily.select("country").distinct().select(
@@ -126,6 +134,6 @@ def daily_country_sales_forecast(
     ).select(
         horizon_days.country,
         horizon_days.day,
-        F.round(F.coalesce(F.col("_mean"), F.lit(0)), 2).cast("double").alias("forecast_sales"),
+        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("forecast_sales"),
         F.coalesce(F.col("history_days"), F.lit(0)).cast("bigint").alias("history_days"),
     )
